@@ -7,19 +7,23 @@
     provider lines ── provider_facts ── join ids ── rules ─────┴── validation report
                                                   └── referenced groups
 
-Every attribute is a lazy DataFrame; nothing runs until an action. Jobs that
-fan out from the same parsed lines call :meth:`RateSelection.staged`, which
-writes the parsed facts once to the shared checkpoint folder so that later
-branches read variants from Parquet instead of parsing JSON again.
+Every attribute is a lazy DataFrame; nothing runs until an action. The parsed
+line facts are persisted (memory, spilling to disk) on first use, keeping the
+parsed variant only for kept items, so the many branches of a job read each
+line's JSON parse once; a lost cache block is recomputed from its lineage.
+Jobs that write call :meth:`RateSelection.staged`, which checkpoints the facts
+to the shared checkpoint folder instead, cutting the lineage there.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratelake.functions.json import get, text
 from ratelake.operators import flatten
 from ratelake.operators.items import item_facts, kept_items
 from ratelake.operators.providers import checked_providers, provider_facts
@@ -41,24 +45,45 @@ class RateSelection:
         service_codes: DataFrame,
         item_facts_df: DataFrame | None = None,
         provider_facts_df: DataFrame | None = None,
+        persist: bool = True,
     ):
         self.network_lines = network_lines
         self.provider_lines = provider_lines
         self.service_codes = service_codes
         self._item_facts = item_facts_df
         self._provider_facts = provider_facts_df
+        self._persist = persist
+        self._persisted: list[DataFrame] = []
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        if not self._persist:
+            return df
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self._persisted.append(df)
+        return df
+
+    def release(self) -> None:
+        """Drop the persisted line facts of this selection."""
+        for df in self._persisted:
+            df.unpersist()
+        self._persisted.clear()
 
     @cached_property
     def item_facts(self) -> DataFrame:
+        """Item line facts; the variant is kept only on lines that are kept."""
         if self._item_facts is not None:
             return self._item_facts
-        return item_facts(self.network_lines, self.service_codes)
+        facts = item_facts(self.network_lines, self.service_codes)
+        slim = facts.withColumn(
+            "v", F.when(F.col("listed") & (F.size("rules") == 0), F.col("v"))
+        )
+        return self._keep(slim)
 
     @cached_property
     def provider_facts(self) -> DataFrame:
         if self._provider_facts is not None:
             return self._provider_facts
-        return provider_facts(self.provider_lines)
+        return self._keep(provider_facts(self.provider_lines))
 
     def staged(self) -> "RateSelection":
         """A selection whose parsed item and provider facts are checkpointed once.
@@ -73,6 +98,7 @@ class RateSelection:
             self.service_codes,
             item_facts_df=self.item_facts.checkpoint(eager=True),
             provider_facts_df=self.provider_facts.checkpoint(eager=True),
+            persist=False,
         )
 
     # Items -------------------------------------------------------------
@@ -100,6 +126,25 @@ class RateSelection:
     def listed_prices(self) -> DataFrame:
         return flatten.price_rows(self.rates)
 
+    @cached_property
+    def priced(self) -> DataFrame:
+        """Listed prices with their item's code type, code and arrangement carried along.
+
+        The item members travel through the explode, so no join back to the
+        items is needed.
+        """
+        carried = self.kept.select(
+            "source_id",
+            "shard",
+            "line_no",
+            "v",
+            F.col("code_type").alias("in_billing_code_type"),
+            F.col("code").alias("in_billing_code"),
+            F.expr(text(get("v", "negotiation_arrangement"))).alias("in_negotiation_arrangement"),
+        )
+        item_cols = ("in_billing_code_type", "in_billing_code", "in_negotiation_arrangement")
+        return flatten.price_rows(flatten.rate_rows(carried, carry=item_cols), carry=item_cols)
+
     # Providers ---------------------------------------------------------
     @cached_property
     def referenced_ids(self) -> DataFrame:
