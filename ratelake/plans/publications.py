@@ -186,7 +186,8 @@ def late_listings(headers: DataFrame, manifest: DataFrame, days: int = 31) -> Da
     published = headers.select("source_id", publication_date(F.col("last_updated_on")).alias("published")).where(
         F.col("published").isNotNull()
     )
-    seconds = F.unix_timestamp("first_listed") - F.unix_timestamp(F.col("published").cast("timestamp"))
+    # Whole days from UTC midnight of the publication date, independent of the session time zone.
+    seconds = F.unix_seconds("first_listed") - F.unix_date("published").cast("bigint") * 86400
     return (
         first.join(published, "source_id")
         .withColumn("days_late", F.floor(seconds / 86400).cast("int"))
