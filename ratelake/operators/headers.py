@@ -35,8 +35,9 @@ def _member_text(key: str) -> F.Column:
 
 def plan_overrides(manifest: DataFrame) -> DataFrame:
     """Per listed document, the plan id override of its first listing (NULL or -1: none)."""
+    first_listing = F.struct(F.col("listed_at").isNull(), F.col("listed_at"), F.col("plan_id"))
     return manifest.groupBy("source_id").agg(
-        F.min_by("plan_id", "listed_at").alias("override_plan_id")
+        F.min_by("plan_id", first_listing).alias("override_plan_id")
     )
 
 

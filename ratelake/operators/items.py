@@ -14,8 +14,8 @@ per line and inside the JVM, everything the rest of the job needs:
 * the rules the line breaks, so that rejected lines can be reported and left
   out before anything is written.
 
-Only the list join needs data from elsewhere; it is a broadcast hash join
-against the small service list, so no shuffle of item lines happens here.
+Only the list join needs data from elsewhere; it is planned as a broadcast
+hash join against the small service list, so item lines are not shuffled.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratelake.sources.tables import spread
 from ratelake.functions.json import (
     absent,
     all_objects,
@@ -38,7 +39,7 @@ from ratelake.functions.json import (
     str_ok,
     with_parsed_object,
 )
-from ratelake.sources.services import service_list, sized_for_broadcast
+from ratelake.sources.services import service_list
 
 LISTED_CODE_TYPES = ("CPT", "HCPCS")
 
@@ -180,7 +181,7 @@ def item_facts(network_lines: DataFrame, service_codes: DataFrame) -> DataFrame:
     (array<string>; empty for a clean line).
     """
     parsed = with_parsed_object(
-        network_lines.select("source_id", "shard", "line_no", "line"), "line", "v"
+        spread(network_lines.select("source_id", "shard", "line_no", "line")), "line", "v"
     ).drop("line")
     typed = parsed.select(
         "source_id",
@@ -194,7 +195,11 @@ def item_facts(network_lines: DataFrame, service_codes: DataFrame) -> DataFrame:
         F.expr(f"{get('v', 'covered_services')} is not null").alias("has_covered_services"),
         F.expr(f"{absent(get('v', 'billing_code_type'))} or {absent(get('v', 'billing_code'))}").alias("missing_key"),
     )
-    codes = sized_for_broadcast(service_list(service_codes).withColumnRenamed("billing_code", "_listed_code"))
+    # The service list is small and does not grow with the documents; the
+    # planner broadcasts it when its measured size is under the broadcast
+    # threshold (static file statistics, then AQE's runtime sizes) and falls
+    # back to a shuffle join otherwise.
+    codes = service_list(service_codes).withColumnRenamed("billing_code", "_listed_code")
     joined = typed.join(codes, typed["code"] == codes["_listed_code"], "left")
     listed = (
         F.col("json_ok")

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratelake.sources.tables import spread
 from ratelake.functions.json import absent, arr, get, is_obj, num_ok, number_text, with_parsed_object
 from ratelake.operators.items import provider_groups_ok
 
@@ -42,7 +43,7 @@ def provider_facts(provider_lines: DataFrame) -> DataFrame:
     (rules that hold whether or not the group is referenced).
     """
     parsed = with_parsed_object(
-        provider_lines.select("source_id", "shard", "line_no", "line"), "line", "v"
+        spread(provider_lines.select("source_id", "shard", "line_no", "line")), "line", "v"
     ).drop("line")
     gid = get("v", "provider_group_id")
     typed = parsed.select(

@@ -37,6 +37,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """Spread line rows over all cores when the scan yields fewer splits than that.
+
+    A Parquet row group is the smallest unit a scan can split, so a small
+    table written as one row group arrives as one task. At scale the scan
+    already yields many more splits than cores and this is a no-op; below
+    that, a round-robin repartition of the raw lines (cheap next to parsing
+    them) lets every core parse.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
+
+
 @dataclass(frozen=True)
 class RateTables:
     """The input tables of one run, as DataFrames."""
