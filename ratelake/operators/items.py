@@ -34,6 +34,7 @@ from ratelake.functions.json import (
     is_obj,
     num_array_ok,
     num_ok,
+    number_text,
     obj_ok,
     str_array_ok,
     str_ok,
@@ -172,12 +173,20 @@ def item_missing_fields(v: str) -> str:
     return f"array_distinct(concat({top}, {in_rates}, {in_bundles}))"
 
 
+def rate_reference_ids(v: str) -> str:
+    """SQL: the group ids (key text) that the object rates of an item list, each once."""
+    rates = arr(get(v, "negotiated_rates"))
+    ids = f"array_compact(transform({arr(get('r', 'provider_references'))}, x -> {number_text('x')}))"
+    return f"array_distinct(flatten(transform(filter(coalesce({rates}, array()), r -> {is_obj('r')}), r -> coalesce({ids}, array()))))"
+
+
 def item_facts(network_lines: DataFrame, service_codes: DataFrame) -> DataFrame:
     """Per item line: the parsed item, its code, whether it is listed, and its rules.
 
     Columns: source_id, shard, line_no, v (variant, NULL unless one JSON
     object), json_ok, wrong_type, code_type, code, listed, missing
-    (array<string> of required fields, listed lines only), rules
+    (array<string> of required fields, listed lines only), missing_keys
+    (array<string>: billing_code_type and billing_code when absent), rules
     (array<string>; empty for a clean line).
     """
     parsed = with_parsed_object(
@@ -193,7 +202,11 @@ def item_facts(network_lines: DataFrame, service_codes: DataFrame) -> DataFrame:
         F.expr(string_member("v", "billing_code_type")).alias("code_type"),
         F.expr(string_member("v", "billing_code")).alias("code"),
         F.expr(f"{get('v', 'covered_services')} is not null").alias("has_covered_services"),
-        F.expr(f"{absent(get('v', 'billing_code_type'))} or {absent(get('v', 'billing_code'))}").alias("missing_key"),
+        F.expr(
+            "array_compact(array("
+            f"case when {absent(get('v', 'billing_code_type'))} then 'billing_code_type' end, "
+            f"case when {absent(get('v', 'billing_code'))} then 'billing_code' end))"
+        ).alias("missing_keys"),
     )
     # The service list is small and does not grow with the documents; the
     # planner broadcasts it when its measured size is under the broadcast
@@ -214,14 +227,14 @@ def item_facts(network_lines: DataFrame, service_codes: DataFrame) -> DataFrame:
         """
         case when not json_ok or wrong_type then array('malformed')
         else array_compact(array(
-            case when missing_key then 'missing_key' end,
+            case when size(missing_keys) > 0 then 'missing_key' end,
             case when has_covered_services then 'covered_services' end,
             case when listed and exists(missing, m -> m != 'service_code') then 'missing_field' end,
             case when listed and array_contains(missing, 'service_code') then 'service_code' end))
         end
         """
     )
-    return with_missing.withColumn("rules", rules).drop("has_covered_services", "missing_key")
+    return with_missing.withColumn("rules", rules).drop("has_covered_services")
 
 
 def kept_items(facts: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from ratelake.functions.json import get, text
 from ratelake.operators import flatten
-from ratelake.operators.items import item_facts, kept_items
+from ratelake.operators.items import item_facts, kept_items, rate_reference_ids
 from ratelake.operators.providers import checked_providers, provider_facts
 
 VALIDATION_COLUMNS = ("source_id", "section", "shard", "line_no", "rule")
@@ -74,9 +74,12 @@ class RateSelection:
         if self._item_facts is not None:
             return self._item_facts
         facts = item_facts(self.network_lines, self.service_codes)
+        kept = F.col("listed") & (F.size("rules") == 0)
+        # Listed lines that a rule rejects (rare) keep the ids their rates
+        # refer to, which the missing-fields report needs once the parse is gone.
         slim = facts.withColumn(
-            "v", F.when(F.col("listed") & (F.size("rules") == 0), F.col("v"))
-        )
+            "rejected_ref_ids", F.when(F.col("listed") & ~kept, F.expr(rate_reference_ids("v")))
+        ).withColumn("v", F.when(kept, F.col("v")))
         return self._keep(slim)
 
     @cached_property
@@ -150,6 +153,14 @@ class RateSelection:
     def referenced_ids(self) -> DataFrame:
         return flatten.referenced_group_ids(self.rates)
 
+    @cached_property
+    def listed_ids(self) -> DataFrame:
+        """Distinct (source_id, provider_group_id) referenced by any listed item, kept or not."""
+        rejected = self.item_facts.select(
+            "source_id", F.explode("rejected_ref_ids").alias("provider_group_id")
+        )
+        return self.referenced_ids.unionByName(rejected).distinct()
+
     @cached_property
     def checked_providers(self) -> DataFrame:
         return checked_providers(self.provider_facts, self.referenced_ids)
