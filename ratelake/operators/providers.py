@@ -34,22 +34,24 @@ def provider_missing_fields(v: str) -> str:
     )
 
 
-def provider_facts(provider_lines: DataFrame) -> DataFrame:
+def provider_facts(provider_lines: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Per provider line: the parsed group, its id as key text, and its own rules.
 
     Columns: source_id, shard, line_no, v, json_ok, wrong_type,
     provider_group_id (key text, NULL unless a number), has_location,
     missing (array<string>, fields a referenced group must have), base_rules
-    (rules that hold whether or not the group is referenced).
+    (rules that hold whether or not the group is referenced), and the
+    ``carry`` columns of the input.
     """
     parsed = with_parsed_object(
-        spread(provider_lines.select("source_id", "shard", "line_no", "line")), "line", "v"
+        spread(provider_lines.select("source_id", "shard", "line_no", "line", *carry)), "line", "v"
     ).drop("line")
     gid = get("v", "provider_group_id")
     typed = parsed.select(
         "source_id",
         "shard",
         "line_no",
+        *carry,
         "v",
         F.col("v").isNotNull().alias("json_ok"),
         F.expr(

@@ -21,6 +21,7 @@ from ratelake.functions.json import arr, get, is_obj, number_text
 from ratelake.operators import flatten
 from ratelake.operators.headers import header_payers, plan_headers
 from ratelake.operators.items import item_facts
+from ratelake.operators.providers import provider_facts
 from ratelake.operators.selection import RateSelection
 from ratelake.session import checkpoint_root
 from ratelake.sources.tables import RateTables
@@ -282,41 +283,65 @@ def rate_fanout(sel: RateSelection) -> DataFrame:
     )
 
 
-def provider_entity_clusters(group_providers: DataFrame, max_rounds: int = 100) -> DataFrame:
+def provider_entity_clusters(group_providers: DataFrame) -> DataFrame:
     """Connected components of the NPI-TIN graph, labelled by their smallest NPI.
 
-    Min-label propagation with DataFrames: every round, each TIN takes the
-    smallest label of its NPIs and each NPI the smallest label of its TINs,
-    until no label changes. Each round is two aggregations and two joins on
-    the edge table; the lineage is cut with ``checkpoint`` every few rounds
-    (shared ``spark.checkpoint.dir``) so long chains stay cheap to plan.
+    Min-label propagation with pointer jumping, all in DataFrames. Each round:
+
+    1. every TIN takes the smallest label of its NPIs and every NPI the
+       smallest label of its TINs (two aggregations over the edge table);
+    2. every NPI then takes the label of its label (a self-join), which
+       halves the remaining distance along chains, so the number of rounds
+       grows with the logarithm of a component's diameter, not the diameter.
+
+    A label is always an NPI of the same component and never grows, so the
+    loop ends, and at that point all NPIs linked through a TIN share the
+    component's smallest NPI. There is no round limit: the loop runs until
+    no label changes. The edge table once and the label table every round
+    are checkpointed to the shared ``spark.checkpoint.dir``, so a lost
+    executor costs one round and every round plans only its own joins.
     """
     spark = group_providers.sparkSession
-    edges = (
+    can_checkpoint = _has_checkpoint_dir(spark)
+
+    def materialize(df: DataFrame) -> DataFrame:
+        # A reliable checkpoint also keeps each round's plan small: without
+        # it, every round would re-plan all earlier rounds and the parse.
+        if can_checkpoint:
+            return df.checkpoint(eager=True)
+        df = df.persist()
+        df.count()
+        return df
+
+    edges = materialize(
         group_providers.select(
             F.explode("provider_npi_list").alias("npi"),
             F.concat_ws("\u001f", "provider_tin_type", "provider_tin_value").alias("tin"),
         )
+        .where(F.col("npi").isNotNull())
         .distinct()
-        .persist()
     )
-    labels = edges.select("npi").distinct().withColumn("label", F.col("npi"))
-    can_checkpoint = _has_checkpoint_dir(spark)
-    for round_no in range(max_rounds):
+    labels = materialize(edges.select("npi").distinct().withColumn("label", F.col("npi")))
+    while True:
         tin_labels = edges.join(labels, "npi").groupBy("tin").agg(F.min("label").alias("tl"))
-        new_labels = (
+        propagated = (
             edges.join(tin_labels, "tin")
             .groupBy("npi")
             .agg(F.min("tl").alias("nl"))
             .join(labels, "npi")
-            .select("npi", F.least("label", "nl").alias("label"), (F.col("nl") < F.col("label")).alias("changed"))
+            .select("npi", "label", F.least("label", "nl").alias("next"))
         )
-        if can_checkpoint and round_no % 3 == 2:
-            new_labels = new_labels.checkpoint(eager=True)
-        else:
-            new_labels = new_labels.persist()
-        changed = new_labels.where("changed").limit(1).count()
-        labels = new_labels.select("npi", "label")
+        parent = propagated.select(F.col("npi").alias("p_npi"), F.col("next").alias("p_next"))
+        jumped = materialize(
+            propagated.join(parent, propagated["next"] == parent["p_npi"]).select(
+                "npi",
+                F.least("next", "p_next").alias("label"),
+                (F.least("next", "p_next") < F.col("label")).alias("changed"),
+            )
+        )
+        changed = jumped.agg(F.count_if("changed")).first()[0]
+        labels.unpersist()
+        labels = jumped.select("npi", "label")
         if changed == 0:
             break
     tins = edges.join(labels, "npi").groupBy("label").agg(F.count_distinct("tin").alias("tins"))
@@ -392,18 +417,20 @@ def dangling_provider_references(t: RateTables, sel: RateSelection) -> DataFrame
     )
 
 
-def duplicate_group_ids(sel: RateSelection, provider_lines: DataFrame) -> DataFrame:
-    """Group ids defined on more than one provider line of the same document."""
-    lines = _valid_provider_lines(sel).where(F.col("provider_group_id").isNotNull()).join(
-        provider_lines.select("source_id", "shard", "line_no", "line"),
-        ["source_id", "shard", "line_no"],
-    )
-    # min = max over the texts tells "all identical" with one string of state each.
+def duplicate_group_ids(provider_lines: DataFrame) -> DataFrame:
+    """Group ids defined on more than one provider line of the same document.
+
+    One scan parses each line's id and takes a 128-bit digest of its text;
+    "all identical" is then min = max over the digests, so the aggregation
+    carries two 32-character strings per group, never the lines.
+    """
+    facts = provider_facts(provider_lines.withColumn("_digest", F.md5("line")), carry=("_digest",))
+    lines = facts.where(F.col("json_ok") & F.col("provider_group_id").isNotNull())
     return (
         lines.groupBy("source_id", "provider_group_id")
         .agg(
             F.count(F.lit(1)).alias("definitions"),
-            (F.min("line") == F.max("line")).alias("identical"),
+            (F.min("_digest") == F.max("_digest")).alias("identical"),
         )
         .where(F.col("definitions") >= 2)
     )
@@ -482,8 +509,7 @@ def dangling_provider_references_query(spark: SparkSession, tables_dir: str) ->
 
 
 def duplicate_group_ids_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t, sel = _load(spark, tables_dir)
-    return duplicate_group_ids(sel, t.provider_lines)
+    return duplicate_group_ids(RateTables.load(spark, tables_dir).provider_lines)
 
 
 def group_id_text_query(spark: SparkSession, tables_dir: str) -> DataFrame:
