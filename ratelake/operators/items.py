@@ -119,6 +119,34 @@ def item_types_ok(v: str) -> str:
     )
 
 
+# Fast path of the type check. ``schema_of_variant`` of a whole item walks it
+# once and merges the types of array elements: a non-object among objects, or
+# a member whose type differs between elements, becomes VARIANT. A summary
+# that is an object, has no VARIANT and gives every known member an allowed
+# type proves the item well typed; any other summary (a few lines in a
+# thousand) goes through the exact check, :func:`item_types_ok`. Member names
+# are matched wherever they appear, so an unknown member that shares a name
+# can only send a line to the exact check, never past it.
+_NUMERIC = r"(?:TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\)|VOID)"
+ITEM_SCHEMA_SUSPECT = "|".join(
+    [
+        r"\b(?:negotiation_arrangement|name|billing_code_type|billing_code_type_version|billing_code|description"
+        r"|negotiated_type|expiration_date|billing_class|additional_information|type|value): (?!(?:STRING|VOID)[,>])",
+        rf"\bnegotiated_rate: (?!{_NUMERIC}[,>])",
+        rf"\bprovider_references: (?!(?:ARRAY<{_NUMERIC}>|VOID)[,>])",
+        r"\bnpi: (?!(?:ARRAY<(?:TINYINT|SMALLINT|INT|BIGINT|VOID)>|VOID)[,>])",
+        r"\b(?:service_code|billing_code_modifier): (?!(?:ARRAY<(?:STRING|VOID)>|VOID)[,>])",
+        r"\b(?:bundled_codes|covered_services|negotiated_rates|negotiated_prices|provider_groups): (?!ARRAY<|VOID[,>])",
+        r"\btin: (?!OBJECT<|VOID[,>])",
+    ]
+)
+
+
+def item_types_clean(schema: F.Column) -> F.Column:
+    """True when an item's type summary alone proves every known member well typed."""
+    return schema.startswith("OBJECT<") & ~schema.contains("VARIANT") & ~schema.rlike(ITEM_SCHEMA_SUSPECT)
+
+
 def _fields(conds: list[tuple[str, str]]) -> str:
     """SQL: the names whose condition holds, as an array."""
     return "array_compact(array(" + ", ".join(f"case when {c} then '{n}' end" for n, c in conds) + "))"
@@ -192,13 +220,15 @@ def item_facts(network_lines: DataFrame, service_codes: DataFrame) -> DataFrame:
     parsed = with_parsed_object(
         spread(network_lines.select("source_id", "shard", "line_no", "line")), "line", "v"
     ).drop("line")
-    typed = parsed.select(
+    summarized = parsed.withColumn("_schema", F.expr("schema_of_variant(v)"))
+    well_typed = F.when(item_types_clean(F.col("_schema")), F.lit(True)).otherwise(F.expr(item_types_ok("v")))
+    typed = summarized.select(
         "source_id",
         "shard",
         "line_no",
         "v",
         F.col("v").isNotNull().alias("json_ok"),
-        F.expr(f"v is not null and not {item_types_ok('v')}").alias("wrong_type"),
+        (F.col("v").isNotNull() & ~well_typed).alias("wrong_type"),
         F.expr(string_member("v", "billing_code_type")).alias("code_type"),
         F.expr(string_member("v", "billing_code")).alias("code"),
         F.expr(f"{get('v', 'covered_services')} is not null").alias("has_covered_services"),
