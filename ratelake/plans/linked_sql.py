@@ -116,18 +116,19 @@ linked AS (
 """
 
 
-def _with(body: str) -> str:
+def linked_with(body: str) -> str:
+    """A statement over the shared expressions and the ``linked`` table."""
     return (
         f"WITH {SELECTION_CTES.strip()},\n{PRICED_CTES.strip()},\n{PROVIDER_CTES.strip()},\n"
         f"{LINKED_CTES.strip()}\n{body.strip()}\n"
     )
 
 
-PARSE_FILESET_SQL = _with("SELECT * FROM linked")
+PARSE_FILESET_SQL = linked_with("SELECT * FROM linked")
 
-GRAPH_VERTICES_SQL = _with("SELECT uuid AS vertex_id, record_type AS label, source_id FROM linked")
+GRAPH_VERTICES_SQL = linked_with("SELECT uuid AS vertex_id, record_type AS label, source_id FROM linked")
 
-GRAPH_EDGES_SQL = _with(
+GRAPH_EDGES_SQL = linked_with(
     """
 SELECT parent_uuid AS src, uuid AS dst, 'contains' AS label, source_id FROM linked WHERE record_type <> 'root'
 UNION ALL
@@ -137,7 +138,7 @@ JOIN linked g ON g.record_type = 'provider_group' AND g.source_id = r.source_id
 """
 )
 
-DOCUMENT_COUNTS_SQL = _with(
+DOCUMENT_COUNTS_SQL = linked_with(
     """
 , all_docs AS (
     SELECT source_id FROM root_headers UNION SELECT source_id FROM network_lines UNION SELECT source_id FROM provider_lines
