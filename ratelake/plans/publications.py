@@ -123,17 +123,19 @@ def unchanged_publications(pubs: DataFrame, points: DataFrame) -> DataFrame:
 CURRENT_RATES_COLUMNS = [*PLAN, *POINT, "rate", "source_id", "since"]
 
 
-def merge_snapshot(current: DataFrame, snapshot: DataFrame, published) -> DataFrame:
+def merge_snapshot(current: DataFrame, snapshot: DataFrame, published, plans: DataFrame | None = None) -> DataFrame:
     """Merge one publication (a full snapshot of its plan) into the current-rates table.
 
     ``snapshot`` holds the publication's points (plan and point columns,
     rate, source_id). Within the snapshot's plan, points it lacks are deleted,
     new points are inserted with ``since`` = ``published``, points whose rate
     changed are updated (``since`` moves), and unchanged points keep their
-    ``since``. Other plans pass through. Merging the same snapshot again
-    changes nothing.
+    ``since``. ``plans`` names the plans the publication covers when it may
+    hold no point (by default, the plans of ``snapshot``). Other plans pass
+    through. Merging the same snapshot again changes nothing.
     """
-    plans = snapshot.select(*PLAN).distinct()
+    covered = snapshot.select(*PLAN) if plans is None else plans.select(*PLAN).unionByName(snapshot.select(*PLAN))
+    plans = covered.distinct()
     untouched = current.join(plans, PLAN, "left_anti")
     mine = current.join(plans, PLAN, "left_semi").select(
         *PLAN, *POINT, F.col("rate").alias("cur_rate"), F.col("since").alias("cur_since")
@@ -150,6 +152,81 @@ def merge_snapshot(current: DataFrame, snapshot: DataFrame, published) -> DataFr
     return untouched.select(*CURRENT_RATES_COLUMNS).unionByName(merged.select(*CURRENT_RATES_COLUMNS))
 
 
+def plan_key() -> F.Column:
+    """A digest of the plan columns: the partition of a plan in the current-rates table."""
+    return F.md5(F.concat_ws("\u001f", *[F.col(c) for c in PLAN]))
+
+
+def upsert_publication(current_path: str, snapshot: DataFrame, published, plans: DataFrame | None = None) -> None:
+    """Merge one publication per plan into the stored current-rates table at ``current_path``.
+
+    The table is Parquet partitioned by :func:`plan_key`, so a merge reads and
+    rewrites only the partitions of the plans in ``snapshot`` (dynamic
+    partition overwrite) and never touches the others. ``snapshot`` holds
+    the publication's points (plan and point columns, rate, source_id) and
+    ``published`` is its date. Within each plan, points the publication
+    lacks are deleted, new points inserted, changed rates updated (``since``
+    moves to ``published``) and unchanged points keep their ``since``, as in
+    :func:`merge_snapshot`; merging the same publication again rewrites the
+    same rows. ``plans`` (the plan columns) names the plans the publication
+    covers when it may hold no point at all; by default they are the plans
+    of ``snapshot``. A plan left without points keeps one marker row (NULL
+    point columns), so that its partition is still replaced;
+    :func:`read_current_rates` leaves markers out.
+
+    The merged rows are checkpointed to the shared ``spark.checkpoint.dir``
+    before the write, so the job never reads the files it replaces.
+    """
+    spark = snapshot.sparkSession
+    covered = snapshot.select(*PLAN) if plans is None else plans.select(*PLAN).unionByName(snapshot.select(*PLAN))
+    plans = covered.distinct().withColumn("plan_key", plan_key())
+    if _table_exists(spark, current_path):
+        current = spark.read.parquet(current_path).join(plans.select("plan_key"), "plan_key", "left_semi").where(
+            F.col("billing_code").isNotNull()
+        ).select(*CURRENT_RATES_COLUMNS)
+    else:
+        current = spark.createDataFrame([], snapshot.select(*PLAN, *POINT, "rate", "source_id").schema).withColumn(
+            "since", F.lit(None).cast("date")
+        )
+    merged = merge_snapshot(
+        current, snapshot.select(*PLAN, *POINT, "rate", "source_id"), published, plans.select(*PLAN)
+    ).withColumn(
+        "plan_key", plan_key()
+    )
+    emptied = plans.join(merged.select("plan_key").distinct(), "plan_key", "left_anti").select(
+        *PLAN,
+        *[F.lit(None).cast("string").alias(c) for c in POINT],
+        F.lit(None).cast("double").alias("rate"),
+        F.lit(None).cast("string").alias("source_id"),
+        F.lit(None).cast("date").alias("since"),
+        "plan_key",
+    )
+    rows = merged.unionByName(emptied).checkpoint(eager=True)
+    (
+        rows.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("plan_key")
+        .parquet(current_path)
+    )
+
+
+def _table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder exists, asked of the file system Spark writes with."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path)
+
+
+def read_current_rates(spark: SparkSession, current_path: str) -> DataFrame:
+    """The stored current-rates table without its partition column and plan markers."""
+    return (
+        spark.read.parquet(current_path)
+        .where(F.col("billing_code").isNotNull())
+        .select(*CURRENT_RATES_COLUMNS)
+    )
+
+
 def current_rates(pubs: DataFrame, points: DataFrame) -> DataFrame:
     """The current-rates table after merging every publication in date order.
 
