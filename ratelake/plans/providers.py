@@ -200,16 +200,24 @@ def payer_network_overlap(pbp: DataFrame, headers: DataFrame) -> DataFrame:
 
 
 def provider_price_rank(pbp: DataFrame) -> DataFrame:
-    """Providers ranked by their lowest price per code, price type and class (dense rank)."""
+    """Providers ranked by their lowest price per code, price type and class (dense rank).
+
+    A common code can be priced for most providers of a country, so the
+    window never runs over providers: a dense rank is the position of a rate
+    among the group's distinct rates, and those are as many as the group has
+    distinct prices. The ranked rates and the per-group provider counts are
+    joined back to the providers on (group, rate) and group keys.
+    """
     keys = ["billing_code", "negotiated_type", "billing_class"]
     mins = pbp.groupBy(*keys, "npi").agg(F.min("negotiated_rate").alias("min_rate"))
-    w = Window.partitionBy(*keys)
-    return mins.select(
-        *keys,
-        "npi",
-        "min_rate",
-        F.dense_rank().over(w.orderBy("min_rate")).alias("rank"),
-        F.count(F.lit(1)).over(w).alias("providers"),
+    ranked_rates = mins.select(*keys, "min_rate").distinct().withColumn(
+        "rank", F.row_number().over(Window.partitionBy(*keys).orderBy("min_rate"))
+    )
+    providers = mins.groupBy(*keys).agg(F.count(F.lit(1)).alias("providers"))
+    return (
+        mins.join(ranked_rates, [*keys, "min_rate"])
+        .join(providers, keys)
+        .select(*keys, "npi", "min_rate", F.col("rank").cast("int").alias("rank"), "providers")
     )
 
 
