@@ -165,7 +165,8 @@ def payer_network_overlap(pbp: DataFrame, headers: DataFrame) -> DataFrame:
     NPIs are first grouped by the exact set of payers that price them, and
     pairs are emitted once per distinct payer set with its NPI count as a
     weight, so the pair step grows with the number of distinct payer sets,
-    not with the number of NPIs.
+    not with the number of NPIs. The pairs are the answer itself: at most one
+    per two payers, and payers number in the hundreds, not the millions.
     """
     payer_npis = pbp.select("source_id", "npi").distinct().join(header_payers(headers), "source_id").select(
         "payer", "npi"
@@ -180,7 +181,7 @@ def payer_network_overlap(pbp: DataFrame, headers: DataFrame) -> DataFrame:
     )
     pairs = (
         sets.select(F.posexplode("payers").alias("i", "payer_a"), "payers", "weight")
-        .select("payer_a", F.explode(F.slice("payers", F.col("i") + 2, 1_000_000)).alias("payer_b"), "weight")
+        .select("payer_a", F.explode(F.slice("payers", F.col("i") + 2, F.size("payers"))).alias("payer_b"), "weight")
         .groupBy("payer_a", "payer_b")
         .agg(F.sum("weight").alias("shared"))
     )
