@@ -34,11 +34,18 @@ def with_parsed_object(df: DataFrame, text_col: str, out_col: str) -> DataFrame:
     """Add ``out_col``: the variant of ``text_col`` if it is exactly one JSON object.
 
     The text is parsed once, wrapped in an array with an end marker, so that
-    trailing junk, a second value or a cut-off line give NULL. The wrapped
-    value is its own column so that the parse is not repeated per use.
+    trailing junk, a second value or a cut-off line give NULL.
+
+    The parsed value leaves through a one-row generator (``inline`` of a
+    one-element array). Catalyst pushes a filter below a projection by
+    copying the projected expression into the predicate, so a later
+    ``where`` on anything derived from the parse would parse each line once
+    per condition, before the shuffle and again after it. Filters are never
+    pushed below a generator, so with it every line is parsed exactly once,
+    whatever the queries above filter on.
     """
     wrapped = f"`{out_col}__wrapped`"
-    return df.withColumn(
+    parsed = df.withColumn(
         f"{out_col}__wrapped",
         F.expr(f"try_parse_json(concat('[', `{text_col}`, '\\n,\"{_END_MARK}\"]'))"),
     ).withColumn(
@@ -50,6 +57,8 @@ def with_parsed_object(df: DataFrame, text_col: str, out_col: str) -> DataFrame:
             f"then variant_get({wrapped}, '$[0]') end"
         ),
     ).drop(f"{out_col}__wrapped")
+    keep = [c for c in parsed.columns if c != out_col]
+    return parsed.select(*keep, F.inline(F.array(F.struct(F.col(out_col).alias(out_col)))))
 
 
 def get(v: str, key: str) -> str:
