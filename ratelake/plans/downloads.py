@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ratelake.functions.json import arr, get, is_obj, text, with_parsed_object
 from ratelake.operators.providers import provider_facts
-from ratelake.session import staging_path
+from ratelake.session import materialize, staging_path
 from ratelake.sources.fetch import fetch_bodies, fetch_documents
 from ratelake.sources.tables import read_table
 
@@ -48,7 +48,8 @@ def remote_provider_locations(located: DataFrame, bodies: DataFrame) -> DataFram
     """One row per located line and entry of the groups its address returns.
 
     ``bodies`` holds (uri, body, http_status, attempts, error) per distinct
-    address, as :func:`ratelake.sources.fetch.fetch_bodies` returns. A body
+    address, as :func:`ratelake.sources.fetch.fetch_bodies` returns; it is
+    read twice, so pass it materialized. A body
     must be one JSON object with a ``provider_groups`` array; entries are
     its object elements (non-objects keep their positions). Lines without
     entries (fetch failed, unreadable body, no groups) give one row with
@@ -121,9 +122,13 @@ def fetch_documents_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 def remote_provider_locations_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Resolve the provider groups of a run that are published only as a remote location."""
     located = located_groups(read_table(spark, tables_dir, "provider_lines")).persist()
-    bodies = fetch_bodies(
-        located.select(F.col("location").alias("uri")),
-        max_attempts=QUERY_MAX_ATTEMPTS,
-        backoff_s=QUERY_BACKOFF_S,
+    # Fetched once and kept: the bodies feed two branches, and a download
+    # must not be repeated because a plan reads its result twice.
+    bodies = materialize(
+        fetch_bodies(
+            located.select(F.col("location").alias("uri")),
+            max_attempts=QUERY_MAX_ATTEMPTS,
+            backoff_s=QUERY_BACKOFF_S,
+        )
     )
     return remote_provider_locations(located, bodies)

@@ -23,7 +23,7 @@ from ratelake.operators.headers import header_payers, plan_headers
 from ratelake.operators.items import item_facts
 from ratelake.operators.providers import provider_facts
 from ratelake.operators.selection import RateSelection
-from ratelake.session import checkpoint_root
+from ratelake.session import materialize
 from ratelake.sources.tables import RateTables
 
 RATE_KEY = ["source_id", "shard", "line_no", "rate_index"]
@@ -310,18 +310,6 @@ def provider_entity_clusters(group_providers: DataFrame) -> DataFrame:
     are checkpointed to the shared ``spark.checkpoint.dir``, so a lost
     executor costs one round and every round plans only its own joins.
     """
-    spark = group_providers.sparkSession
-    can_checkpoint = _has_checkpoint_dir(spark)
-
-    def materialize(df: DataFrame) -> DataFrame:
-        # A reliable checkpoint also keeps each round's plan small: without
-        # it, every round would re-plan all earlier rounds and the parse.
-        if can_checkpoint:
-            return df.checkpoint(eager=True)
-        df = df.persist()
-        df.count()
-        return df
-
     edges = materialize(
         group_providers.select(
             F.explode("provider_npi_list").alias("npi"),
@@ -360,15 +348,6 @@ def provider_entity_clusters(group_providers: DataFrame) -> DataFrame:
     )
 
 
-def _has_checkpoint_dir(spark: SparkSession) -> bool:
-    try:
-        checkpoint_root(spark)
-    except RuntimeError:
-        return False
-    spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
-    return True
-
-
 # Reports on all provider lines and all item lines -------------------------
 
 

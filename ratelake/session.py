@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that every job in this package expects. They only change how Spark
 # plans the work, never the results.
@@ -48,3 +48,28 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 def staging_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint root for one staged table."""
     return f"{checkpoint_root(spark)}/ratelake/{name}-{uuid.uuid4().hex}"
+
+
+def use_checkpoint_dir(spark: SparkSession) -> bool:
+    """Point the context's checkpoints at ``spark.checkpoint.dir``; False when it is unset."""
+    try:
+        root = checkpoint_root(spark)
+    except RuntimeError:
+        return False
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return True
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and keep it, cutting its lineage where storage allows.
+
+    With a shared checkpoint folder the rows are written there (a lost
+    executor does not force a recomputation, and later plans start from the
+    stored rows); without one they are persisted in memory and on local disk.
+    """
+    if use_checkpoint_dir(df.sparkSession):
+        return df.checkpoint(eager=True)
+    df = df.persist()
+    df.count()
+    return df

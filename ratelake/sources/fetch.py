@@ -156,12 +156,17 @@ def fetch_documents(
     """
     open_url = opener or _default_opener
     root = staging.rstrip("/")
+    n = listings.sparkSession.sparkContext.defaultParallelism
+    # Downloads are bound by the network, not by data size: the listings are
+    # hashed over one task per core before deduplication, so the aggregate
+    # reuses that partitioning and adaptive execution, which would merge
+    # such a small input into one task, keeps the explicit partition count.
     wanted = (
         listings.select("source_id", "uri")
-        .distinct()
         .where(uri_parts(F.col("uri"))["scheme"].isin(*schemes))
+        .repartition(n, "source_id")
+        .distinct()
     )
-    n = listings.sparkSession.sparkContext.defaultParallelism
 
     def download(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import fs
@@ -202,7 +207,7 @@ def fetch_documents(
                 rows.append({"source_id": source_id, "uri": uri, **result})
             yield _frame(rows, ["source_id", "uri", "staged_path", "bytes", "http_status", "attempts", "content_encoding", "error"])
 
-    return wanted.repartition(n, "source_id").mapInPandas(download, FETCH_SCHEMA)
+    return wanted.mapInPandas(download, FETCH_SCHEMA)
 
 
 def fetch_bodies(
@@ -219,8 +224,9 @@ def fetch_bodies(
     Addresses with another scheme are not fetched; their row says so.
     """
     open_url = opener or _default_opener
-    distinct = uris.select("uri").distinct()
     n = uris.sparkSession.sparkContext.defaultParallelism
+    # One task per core, kept through deduplication (see fetch_documents).
+    distinct = uris.select("uri").repartition(n, "uri").distinct()
     allowed = tuple(schemes)
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -251,4 +257,4 @@ def fetch_bodies(
                 rows.append({"uri": uri, "body": result.get("body"), **{k: result.get(k) for k in ("http_status", "attempts", "error")}})
             yield _frame(rows, ["uri", "body", "http_status", "attempts", "error"])
 
-    return distinct.repartition(n, "uri").mapInPandas(fetch, BODY_SCHEMA)
+    return distinct.mapInPandas(fetch, BODY_SCHEMA)
