@@ -40,7 +40,7 @@ from ratelake.functions.json import (
     str_ok,
     with_parsed_object,
 )
-from ratelake.sources.services import service_list
+from ratelake.sources.services import service_list, sized_for_broadcast
 
 LISTED_CODE_TYPES = ("CPT", "HCPCS")
 
@@ -238,11 +238,11 @@ def item_facts(network_lines: DataFrame, service_codes: DataFrame) -> DataFrame:
             f"case when {absent(get('v', 'billing_code'))} then 'billing_code' end))"
         ).alias("missing_keys"),
     )
-    # The service list is small and does not grow with the documents; the
-    # planner broadcasts it when its measured size is under the broadcast
-    # threshold (static file statistics, then AQE's runtime sizes) and falls
-    # back to a shuffle join otherwise.
-    codes = service_list(service_codes).withColumnRenamed("billing_code", "_listed_code")
+    # The service list is a hand-made list that does not grow with the
+    # documents. It is broadcast after its distinct codes are counted and
+    # found under a fixed bound; a longer list is left to the planner, which
+    # then shuffles both sides on the code.
+    codes = sized_for_broadcast(service_list(service_codes)).withColumnRenamed("billing_code", "_listed_code")
     joined = typed.join(codes, typed["code"] == codes["_listed_code"], "left")
     listed = (
         F.col("json_ok")
