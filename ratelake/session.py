@@ -34,17 +34,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder, or ``fallback`` where none is set."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        spark.conf.set("spark.checkpoint.dir", fallback)
-        root = fallback
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
-
-
 def staging_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint root for one staged table."""
     return f"{checkpoint_root(spark)}/ratelake/{name}-{uuid.uuid4().hex}"
