@@ -91,3 +91,35 @@ def test_split_documents_frame(spark, data_root):
     assert ok_docs | bad_docs == {r.source_id for r in raw.select("source_id").collect()}
     keys = rows.groupBy("source_id", "section", "ordinal").count().where("count > 1").count()
     assert keys == 0
+
+
+def test_shards_are_capped_and_round_trip(spark, data_root, scratch_dir):
+    from pyspark.errors import AnalysisException
+
+    from ratelake.operators.sinks import write_ndjson_shards
+    from ratelake.sources.documents import split_documents, split_with_status
+    from ratelake.sources.tables import read_table
+
+    raw = read_table(spark, os.path.join(data_root, "sf0.001"), "raw_documents")
+    rows = split_documents(split_with_status(raw)).persist()
+    out = os.path.join(scratch_dir, "shards")
+    write_ndjson_shards(rows, out, max_lines_per_file=7)
+
+    seen = []
+    for dirpath, _, files in os.walk(out):
+        for name in files:
+            if name.startswith("part-"):
+                with open(os.path.join(dirpath, name), encoding="utf-8") as f:
+                    lines = f.read().splitlines()
+                assert 0 < len(lines) <= 7
+                doc = os.path.basename(os.path.dirname(dirpath)).split("=", 1)[1]
+                section = os.path.basename(dirpath).split("=", 1)[1]
+                seen += [(doc, section, line) for line in lines]
+    expected = [(r.source_id, r.section, r.json) for r in rows.collect()]
+    assert sorted(seen) == sorted(expected)
+    # Every line parses back to one JSON value with no raw line break inside.
+    assert all(json.loads(line) is not None for _, _, line in seen)
+
+    with pytest.raises(AnalysisException):
+        write_ndjson_shards(rows, out, max_lines_per_file=7)
+    write_ndjson_shards(rows, out, overwrite=True, max_lines_per_file=1000)
