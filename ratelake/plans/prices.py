@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ratelake.functions.dates import iso_date, publication_date
 from ratelake.functions.json import arr, get, is_obj, text
 from ratelake.operators.headers import header_payers, plan_headers
+from ratelake.operators.joins import per_document
 from ratelake.operators.selection import RateSelection
 from ratelake.sources.services import service_list
 from ratelake.sources.tables import RateTables
@@ -78,10 +79,10 @@ def price_percentiles_approx(priced: DataFrame, accuracy: int = 10_000) -> DataF
 def _with_payer(priced: DataFrame, headers: DataFrame) -> DataFrame:
     """Prices of documents with a header, with the document's payer.
 
-    The header side has one row per document; the planner broadcasts it when
-    small and shuffles otherwise.
+    The header side has one row per document and is broadcast behind a
+    count (see :func:`ratelake.operators.joins.per_document`).
     """
-    return priced.join(header_payers(headers), "source_id")
+    return priced.join(per_document(header_payers(headers)), "source_id")
 
 
 def payer_price_spread(priced: DataFrame, headers: DataFrame) -> DataFrame:
@@ -139,7 +140,7 @@ def expired_prices(priced: DataFrame, headers: DataFrame) -> DataFrame:
         "source_id", publication_date(F.col("last_updated_on")).alias("published")
     ).where(F.col("published").isNotNull())
     expiry = iso_date(F.col("in_np_expiration_date"))
-    rows = priced.join(published, "source_id").withColumn("_exp", expiry)
+    rows = priced.join(per_document(published), "source_id").withColumn("_exp", expiry)
     return rows.where(F.col("_exp").isNull() | (F.col("_exp") < F.col("published"))).select(
         "source_id",
         "shard",
@@ -154,7 +155,7 @@ def expired_prices(priced: DataFrame, headers: DataFrame) -> DataFrame:
 
 def service_coverage(priced: DataFrame, items: DataFrame, headers: DataFrame, service_codes: DataFrame) -> DataFrame:
     """For every wanted code: documents, payers and prices covering it (zeros when none)."""
-    payers = header_payers(headers)
+    payers = per_document(header_payers(headers))
     docs = (
         items.select("source_id", F.col("in_billing_code").alias("billing_code"))
         .distinct()

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from ratelake.functions.json import arr, get, is_obj, number_text
 from ratelake.operators import flatten
 from ratelake.operators.headers import header_payers, plan_headers
+from ratelake.operators.joins import per_document
 from ratelake.operators.items import item_facts
 from ratelake.operators.providers import provider_facts
 from ratelake.operators.selection import RateSelection
@@ -139,7 +140,7 @@ def npi_footprint(pbp: DataFrame, headers: DataFrame) -> DataFrame:
     run over prices, not over entries and NPI positions.
     """
     per_price = pbp.select("npi", *PRICE_KEY, "billing_code").distinct()
-    with_payer = per_price.join(header_payers(headers), "source_id", "left")
+    with_payer = per_price.join(per_document(header_payers(headers)), "source_id", "left")
     return with_payer.groupBy("npi").agg(
         F.count_distinct("source_id").alias("documents"),
         F.count_distinct("payer").alias("payers"),
@@ -168,7 +169,7 @@ def payer_network_overlap(pbp: DataFrame, headers: DataFrame) -> DataFrame:
     not with the number of NPIs. The pairs are the answer itself: at most one
     per two payers, and payers number in the hundreds, not the millions.
     """
-    payer_npis = pbp.select("source_id", "npi").distinct().join(header_payers(headers), "source_id").select(
+    payer_npis = pbp.select("source_id", "npi").distinct().join(per_document(header_payers(headers)), "source_id").select(
         "payer", "npi"
     ).distinct()
     sizes = payer_npis.groupBy("payer").agg(F.count(F.lit(1)).alias("n"))

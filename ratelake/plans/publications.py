@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ratelake.functions.dates import publication_date
 from ratelake.operators.headers import plan_headers
+from ratelake.operators.joins import per_document
 from ratelake.operators.selection import RateSelection
 from ratelake.plans.providers import price_by_provider
 from ratelake.sources.tables import RateTables
@@ -75,7 +76,9 @@ def _consecutive_pairs(pubs: DataFrame) -> DataFrame:
 
 def _paired_points(pubs: DataFrame, points: DataFrame) -> DataFrame:
     """Per pair of consecutive publications and point: the old and the new rate."""
-    pairs = _consecutive_pairs(pubs)
+    # Pairs have one row per publication: broadcast, so the large point table
+    # is never shuffled by document.
+    pairs = per_document(_consecutive_pairs(pubs))
     old = pairs.join(points.withColumnRenamed("source_id", "old_source_id"), "old_source_id").select(
         *PLAN, "old_source_id", "new_source_id", *POINT, F.col("rate").alias("old_rate"), F.lit(None).cast("double").alias("new_rate")
     )
@@ -238,7 +241,7 @@ def current_rates(pubs: DataFrame, points: DataFrame) -> DataFrame:
     """
     w_plan = Window.partitionBy(*PLAN)
     pubs = pubs.withColumn("last_seq", F.max("seq").over(w_plan))
-    pts = points.join(pubs.select(*PLAN, "source_id", "seq", "last_seq", "published"), "source_id")
+    pts = points.join(per_document(pubs.select(*PLAN, "source_id", "seq", "last_seq", "published")), "source_id")
     latest = pts.where(F.col("seq") == F.col("last_seq")).select(
         *PLAN, *POINT, F.col("rate").alias("final_rate"), F.col("source_id").alias("final_source_id"), "last_seq"
     )
