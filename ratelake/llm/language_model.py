@@ -29,7 +29,7 @@ EDGE = 0xFF
 # A space is in no word, so its hash can stand for the end of a text.
 END = b" "
 # Rows of two numbers that are sent to all tasks at once: word counts, and nodes of the context tree.
-WORD_ROWS = 2_000_000
+WORD_ROWS = 1_000_000
 NODE_ROWS = 4_000_000
 # Bytes of text that a task handles together.
 BYTES_AT_ONCE = 4_000_000
@@ -156,6 +156,13 @@ def gram_scores(found: np.ndarray, keys: np.ndarray, chances: np.ndarray) -> np.
     return total
 
 
+def _sorted_columns(table: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The two columns of a bounded table as arrays, in the order of the first."""
+    keys, values = (column.to_numpy() for column in table.toArrow().columns)
+    order = np.argsort(keys)
+    return keys[order], values[order]
+
+
 def _frequent(words: DataFrame, most: int) -> int:
     """The smallest power of two that at most ``most`` words reach in count."""
     sizes = words.groupBy(F.floor(F.log2("n")).cast("int").alias("power")).count().orderBy(F.desc("power")).collect()
@@ -194,17 +201,17 @@ def score_texts(docs: DataFrame) -> DataFrame:
     tree = materialize(context_tree(counts.where("kind = 1").select("key", "n")))
     parts = -(-tree.count() // NODE_ROWS) or 1
     least = _frequent(words, WORD_ROWS)
-    common = words.where(F.col("n") >= least).select("key", F.log10(F.col("n") + 1).alias("log")).toPandas().sort_values("key")
     context = docs.sparkSession.sparkContext
-    word_table = context.broadcast((common["key"].to_numpy(), common["log"].to_numpy()))
+    common = words.where(F.col("n") >= least).select("key", F.log10(F.col("n") + 1))
+    word_table = context.broadcast(_sorted_columns(common))
 
     def score_part(part: int) -> DataFrame:
         # A node belongs to a part by its two latest context bytes; the short contexts belong to all.
         latest = F.expr("shiftright(context, cast(8 * (depth - 2) as int)) % " + str(parts))
         rows = tree.where((F.col("depth") < 2) | (latest == part)).select(
             F.expr("shiftleft(cast(depth as long), 48) | shiftleft(context, 8) | node").alias("key"), F.col("chance").cast("float")
-        ).toPandas().sort_values("key")
-        nodes = context.broadcast((rows["key"].to_numpy(), rows["chance"].to_numpy()))
+        )
+        nodes = context.broadcast(_sorted_columns(rows))
 
         def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             known_words, word_logs = word_table.value
