@@ -44,6 +44,8 @@ def with_parsed_object(df: DataFrame, text_col: str, out_col: str) -> DataFrame:
     pushed below a generator, so with it every line is parsed exactly once,
     whatever the queries above filter on.
     """
+    # A repeated key is legal JSON; the last value counts.
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     wrapped = f"`{out_col}__wrapped`"
     parsed = df.withColumn(
         f"{out_col}__wrapped",

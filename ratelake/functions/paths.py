@@ -14,7 +14,7 @@ def uri_parts(uri: Column) -> dict[str, Column]:
     scheme = F.lower(F.regexp_extract(uri, r"^([^:/?#]+)://", 1))
     rest = F.regexp_extract(uri, r"^[^:/?#]+://(.*)$", 1)
     host = F.regexp_extract(rest, r"^([^/?#]*)", 1)
-    path = F.regexp_extract(rest, r"^[^/?#]*/?([^?#]*)", 1)
+    path = F.regexp_extract(rest, r"^[^/?#]*/?([^?]*)", 1)
     file_name = F.regexp_extract(path, r"([^/]*)$", 1)
     return {
         "scheme": scheme,

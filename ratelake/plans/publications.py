@@ -25,6 +25,7 @@ from ratelake.operators.headers import plan_headers
 from ratelake.operators.joins import per_document
 from ratelake.operators.selection import RateSelection
 from ratelake.plans.providers import price_by_provider
+from ratelake.session import table_exists
 from ratelake.sources.tables import RateTables
 
 PLAN = ["reporting_entity_name", "plan_name", "plan_id_type", "plan_id"]
@@ -183,7 +184,7 @@ def upsert_publication(current_path: str, snapshot: DataFrame, published, plans:
     spark = snapshot.sparkSession
     covered = snapshot.select(*PLAN) if plans is None else plans.select(*PLAN).unionByName(snapshot.select(*PLAN))
     plans = covered.distinct().withColumn("plan_key", plan_key())
-    if _table_exists(spark, current_path):
+    if table_exists(spark, current_path):
         current = spark.read.parquet(current_path).join(plans.select("plan_key"), "plan_key", "left_semi").where(
             F.col("billing_code").isNotNull()
         ).select(*CURRENT_RATES_COLUMNS)
@@ -213,14 +214,6 @@ def upsert_publication(current_path: str, snapshot: DataFrame, published, plans:
     )
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a table folder exists, asked of the file system Spark writes with."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
 def read_current_rates(spark: SparkSession, current_path: str) -> DataFrame:
     """The stored current-rates table without its partition column and plan markers."""
     return (

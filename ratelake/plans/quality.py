@@ -57,7 +57,10 @@ def non_object_elements(t: RateTables) -> DataFrame:
         _non_objects(items, arr(get("v", "negotiated_rates")), "negotiated_rates", F.lit(-1), keep),
         _non_objects(items, arr(get("v", "bundled_codes")), "bundled_codes", F.lit(-1), keep),
         _non_objects(rates, arr(get("r", "negotiated_prices")), "negotiated_rates.negotiated_prices", F.col("ri"), keep),
-        _non_objects(rates, arr(get("r", "provider_groups")), "negotiated_rates.provider_groups", F.col("ri"), keep),
+        _non_objects(
+            rates.where(f"{get('r', 'provider_references')} is null"),
+            arr(get("r", "provider_groups")), "provider_groups", F.col("ri"), keep,
+        ),
     ]
     item_part = parts[0]
     for p in parts[1:]:

@@ -76,6 +76,8 @@ NON_OBJECT_ELEMENTS_SQL = _items_with(
     f"""
 , valid_groups AS (
     SELECT source_id, shard, line_no, j FROM groups WHERE j IS NOT NULL
+), inline_rates AS (
+    SELECT * FROM valid_rates WHERE json_extract(r, '$.provider_references') IS NULL
 )
 {_non_objects('in_network', 'valid_items', "j, '$.negotiated_rates[*]'", 'negotiated_rates', '-1')}
 UNION ALL
@@ -83,7 +85,7 @@ UNION ALL
 UNION ALL
 {_non_objects('in_network', 'valid_rates', "r, '$.negotiated_prices[*]'", 'negotiated_rates.negotiated_prices', 'rate_index')}
 UNION ALL
-{_non_objects('in_network', 'valid_rates', "r, '$.provider_groups[*]'", 'negotiated_rates.provider_groups', 'rate_index')}
+{_non_objects('in_network', 'inline_rates', "r, '$.provider_groups[*]'", 'provider_groups', 'rate_index')}
 UNION ALL
 {_non_objects('provider_references', 'valid_groups', "j, '$.provider_groups[*]'", 'provider_groups', '-1')}
 """

@@ -39,26 +39,28 @@ def staging_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/ratelake/{name}-{uuid.uuid4().hex}"
 
 
-def use_checkpoint_dir(spark: SparkSession) -> bool:
-    """Point the context's checkpoints at ``spark.checkpoint.dir``; False when it is unset."""
-    try:
-        root = checkpoint_root(spark)
-    except RuntimeError:
-        return False
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return True
-
-
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and keep it, cutting its lineage where storage allows.
+    """Compute ``df`` once and keep its rows in the shared checkpoint folder.
 
-    With a shared checkpoint folder the rows are written there (a lost
-    executor does not force a recomputation, and later plans start from the
-    stored rows); without one they are persisted in memory and on local disk.
+    A lost executor does not force a recomputation, and later plans start from
+    the stored rows. Raises without a shared folder (see :func:`checkpoint_root`).
     """
-    if use_checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    df = df.persist()
-    df.count()
-    return df
+    context = df.sparkSession.sparkContext
+    root = checkpoint_root(df.sparkSession)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+    return df.checkpoint(eager=True)
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder exists, asked of the file system Spark writes with."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
+def arrow_uri(uri: str) -> str:
+    """``uri`` as pyarrow's file systems name it: they know ``s3``, not Hadoop's ``s3a`` and ``s3n``."""
+    for scheme in ("s3a://", "s3n://"):
+        if uri.startswith(scheme):
+            return "s3://" + uri[len(scheme):]
+    return uri

@@ -31,6 +31,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratelake.session import arrow_uri
+
 SECTIONS = (b"in_network", b"provider_references")
 ROOT_SECTION = "root"
 CHUNK_BYTES = 8 << 20
@@ -158,12 +160,20 @@ def _value_end(buf: bytearray, i: int) -> int:
     return m.start() if m else -1
 
 
+def _no_constant(name: str):
+    raise ValueError(f"{name} is not JSON")
+
+
 def _clean(raw: bytes) -> str:
-    text = raw.replace(b"\r", b"").replace(b"\n", b"")
+    """The text of a JSON value without raw line breaks; raises unless it is valid."""
     try:
-        return text.decode("utf-8")
+        text = raw.replace(b"\r", b"").replace(b"\n", b"").decode("utf-8")
+        json.loads(text, parse_constant=_no_constant, parse_int=str, parse_float=str)
     except UnicodeDecodeError as err:
         raise SplitError(f"invalid UTF-8: {err}") from None
+    except (ValueError, RecursionError) as err:
+        raise SplitError(f"invalid JSON: {err}") from None
+    return text
 
 
 def split_stream(chunks: Iterable[bytes]) -> Iterator[tuple[str, int, str]]:
@@ -218,45 +228,42 @@ def split_stream(chunks: Iterable[bytes]) -> Iterator[tuple[str, int, str]]:
     yield ROOT_SECTION, 0, _clean(b"{" + b",".join(members) + b"}")
 
 
+def _inflated(blocks: Iterable[bytes], size: int) -> Iterator[bytes]:
+    """The text of one or more gzip streams in a row, at most ``size`` bytes at a time."""
+    inflater = zlib.decompressobj(wbits=31)
+    try:
+        for block in blocks:
+            while block:
+                if inflater.eof:
+                    inflater = zlib.decompressobj(wbits=31)
+                out = inflater.decompress(block, size)
+                if out:
+                    yield out
+                block = inflater.unused_data if inflater.eof else inflater.unconsumed_tail
+        while not inflater.eof and (out := inflater.decompress(b"", size)):
+            yield out
+    except zlib.error as err:
+        raise SplitError(f"gzip: {err}") from None
+    if not inflater.eof:
+        raise SplitError("gzip stream ends early")
+
+
+def _decoded(blocks: Iterable[bytes], content_encoding: str | None, size: int) -> Iterator[bytes]:
+    return _inflated(blocks, size) if (content_encoding or "identity").lower() == "gzip" else iter(blocks)
+
+
 def body_chunks(body: bytes, content_encoding: str | None, size: int = CHUNK_BYTES) -> Iterator[bytes]:
-    """The decoded bytes of a stored body, in chunks (gzip decoded incrementally)."""
-    view = memoryview(body)
-    if (content_encoding or "identity").lower() == "gzip":
-        inflater = zlib.decompressobj(wbits=31)
-        for start in range(0, len(view), size):
-            try:
-                out = inflater.decompress(view[start : start + size])
-            except zlib.error as err:
-                raise SplitError(f"gzip: {err}") from None
-            if out:
-                yield out
-        if not inflater.eof:
-            raise SplitError("gzip stream ends early")
-        tail = inflater.flush()
-        if tail:
-            yield tail
-    else:
-        for start in range(0, len(view), size):
-            yield bytes(view[start : start + size])
+    """The decoded bytes of a stored body, in chunks."""
+    return _decoded((body[start : start + size] for start in range(0, len(body), size)), content_encoding, size)
 
 
 def stream_chunks(uri: str, content_encoding: str | None = None, size: int = CHUNK_BYTES) -> Iterator[bytes]:
     """Decoded chunks of a document stored at ``uri`` (any pyarrow file system)."""
     from pyarrow import fs
 
-    filesystem, path = fs.FileSystem.from_uri(uri)
+    filesystem, path = fs.FileSystem.from_uri(arrow_uri(uri))
     with filesystem.open_input_stream(path, compression=None) as stream:
-        raw = iter(lambda: stream.read(size), b"")
-        if (content_encoding or "identity").lower() == "gzip":
-            inflater = zlib.decompressobj(wbits=31)
-            for block in raw:
-                out = inflater.decompress(block)
-                if out:
-                    yield out
-            if not inflater.eof:
-                raise SplitError("gzip stream ends early")
-        else:
-            yield from raw
+        yield from _decoded(iter(lambda: stream.read(size), b""), content_encoding, size)
 
 
 def _split_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -26,6 +26,7 @@ The opener is a parameter: a callable ``(url, timeout) -> response`` with
 from __future__ import annotations
 
 import email.utils
+import http.client
 import time
 import urllib.error
 import urllib.request
@@ -36,6 +37,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratelake.functions.paths import FETCH_SCHEMES, uri_parts
+from ratelake.session import arrow_uri
 
 DEFAULT_MAX_ATTEMPTS = 10
 DEFAULT_TIMEOUT_S = 20 * 60
@@ -88,8 +90,12 @@ def _open(opener: Callable, url: str, timeout: float):
         if err.code == 429 or err.code >= 500:
             raise _Retryable(f"HTTP {err.code}", err.code, wait) from err
         raise _Fatal(f"HTTP {err.code}", err.code) from err
-    except (urllib.error.URLError, OSError, TimeoutError) as err:
+    except http.client.InvalidURL as err:
+        raise _Fatal(f"malformed address: {err}") from err
+    except (OSError, http.client.HTTPException) as err:
         raise _Retryable(f"{type(err).__name__}: {err}") from err
+    except ValueError as err:
+        raise _Fatal(f"malformed address: {err}") from err
     status = getattr(response, "status", None)
     if status is None:
         status = getattr(response, "code", None)
@@ -102,6 +108,13 @@ def _open(opener: Callable, url: str, timeout: float):
     return response
 
 
+def _check_length(response, size: int) -> None:
+    """Raise for a body shorter than its headers announce: chunked reads end quietly when a transfer is cut off."""
+    announced = response.headers.get("Content-Length") if response.headers else None
+    if announced and announced.isdigit() and size < int(announced):
+        raise _Retryable(f"cut off after {size} of {announced} bytes", 200)
+
+
 def _with_retries(action: Callable[[], dict], max_attempts: int, backoff_s: float, backoff_max_s: float) -> dict:
     """Run ``action`` until it succeeds, fails for good, or runs out of attempts."""
     attempt = 0
@@ -171,7 +184,7 @@ def fetch_documents(
     def download(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import fs
 
-        filesystem, base = fs.FileSystem.from_uri(root)
+        filesystem, base = fs.FileSystem.from_uri(arrow_uri(root))
         for batch in batches:
             rows = []
             for source_id, uri in zip(batch["source_id"], batch["uri"]):
@@ -189,8 +202,9 @@ def fetch_documents(
                                     break
                                 out.write(block)
                                 size += len(block)
+                        _check_length(response, size)
                         header = (response.headers.get("Content-Encoding") if response.headers else None) or ""
-                    except (OSError, TimeoutError) as err:
+                    except (OSError, http.client.HTTPException) as err:
                         raise _Retryable(f"{type(err).__name__}: {err}") from err
                     finally:
                         response.close()
@@ -243,7 +257,8 @@ def fetch_bodies(
                     response = _open(open_url, uri, timeout_s)
                     try:
                         data = response.read()
-                    except (OSError, TimeoutError) as err:
+                        _check_length(response, len(data))
+                    except (OSError, http.client.HTTPException) as err:
                         raise _Retryable(f"{type(err).__name__}: {err}") from err
                     finally:
                         response.close()

@@ -13,13 +13,6 @@ from decimal import Decimal
 LISTED_TYPES = ("CPT", "HCPCS")
 
 
-def _no_dupes(pairs):
-    keys = [k for k, _ in pairs]
-    if len(keys) != len(set(keys)):
-        raise ValueError("duplicate key")
-    return dict(pairs)
-
-
 def _bad_constant(name):
     raise ValueError(name)
 
@@ -28,7 +21,7 @@ def parse_object(text):
     """The line as a dict if it is exactly one JSON object, else None."""
     try:
         value = json.loads(
-            text, object_pairs_hook=_no_dupes, parse_float=Decimal, parse_constant=_bad_constant
+            text, parse_float=Decimal, parse_constant=_bad_constant
         )
     except (ValueError, RecursionError):
         return None

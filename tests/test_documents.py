@@ -123,3 +123,17 @@ def test_shards_are_capped_and_round_trip(spark, data_root, scratch_dir):
     with pytest.raises(AnalysisException):
         write_ndjson_shards(rows, out, max_lines_per_file=7)
     write_ndjson_shards(rows, out, overwrite=True, max_lines_per_file=1000)
+
+
+def test_edges_of_a_document():
+    """Made-up documents: several gzip streams in a row are one text; an invalid element spoils its document."""
+    text = b'{"in_network":[{"a":1,"a":2},{"b":"x"}],"version":"1"}'
+    packed = gzip.compress(text[:20]) + gzip.compress(text[20:])
+    assert list(split_stream(body_chunks(packed, "gzip", 7))) == list(split_stream([text]))
+    with pytest.raises(SplitError):
+        list(split_stream(body_chunks(packed[:-9], "gzip")))
+    for bad in (b'{"in_network":[{a:1}]}', b'{"in_network":[{"b" 2}]}', b'{"in_network":[nul]}', b'{"x":NaN}'):
+        with pytest.raises(SplitError):
+            list(split_stream([bad]))
+    bomb = gzip.compress(b'{"x":"' + b" " * 30_000_000 + b'"}')
+    assert max(map(len, body_chunks(bomb, "gzip", 1 << 16))) <= 1 << 16

@@ -8,6 +8,7 @@ from __future__ import annotations
 import email.utils
 import gzip
 import io
+import urllib.request
 import json
 import os
 import time
@@ -140,3 +141,22 @@ def test_remote_locations_resolve_to_entries(spark, scratch_dir):
     assert (entry.provider_tin_type, entry.provider_tin_value) == ("ein", "12-3456789")
     assert by_line[("d2", 3, 0)].provider_group_id == "7"
     assert by_line[("d1", 1, None)].error == "body is not one JSON object"
+
+
+def test_cut_off_and_malformed_addresses_are_reported(spark, scratch_dir):
+    """A made-up server that announces 100 bytes and sends 5; an address with a blank in its host."""
+
+    class _Short(io.BytesIO):
+        status, headers = 200, {"Content-Length": "100"}
+
+    def opener(url, timeout):
+        if "short" in url:
+            return _Short(b"12345")
+        return urllib.request.urlopen(url, timeout=timeout)
+
+    listings = spark.createDataFrame(
+        [("a", "https://short.example/a.json"), ("b", "https://bad host/b.json")], "source_id string, uri string"
+    )
+    rows = {r.source_id: r for r in fetch_documents(listings, _file_uri(scratch_dir), max_attempts=2, backoff_s=0.0, opener=opener).collect()}
+    assert rows["a"].error == "cut off after 5 of 100 bytes" and rows["a"].attempts == 2
+    assert rows["b"].error.startswith("malformed address") and rows["b"].attempts == 1
