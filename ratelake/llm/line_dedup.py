@@ -65,10 +65,13 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     first = materialize(first.coalesce(1_000_000))
     elsewhere = (
         runs.select("doc", "copy", F.posexplode("runs").alias("place", "run"))
-        .join(first, "run").where("doc > first_doc").select("doc", "copy", "place")
+        .join(first, "run").where("doc > first_doc")
+        .groupBy("doc", "copy").agg(F.collect_set("place").alias("gone"))
+    )
+    here = runs.select("doc", "copy", F.expr(REPEATED_HERE).alias("gone")).where(F.size("gone") > 0)
+    return elsewhere.union(here).groupBy("doc", "copy").agg(
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list("gone")))).alias("gone")
     )
-    here = runs.select("doc", "copy", F.explode(F.expr(REPEATED_HERE)).alias("place"))
-    return elsewhere.union(here).groupBy("doc", "copy").agg(F.sort_array(F.collect_set("place")).alias("gone"))
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
