@@ -131,10 +131,10 @@ class RateSelection:
 
     @cached_property
     def priced(self) -> DataFrame:
-        """Listed prices with their item's code type, code and arrangement carried along.
+        """Listed prices with their item's code type, code and arrangement and their rate's provider ids.
 
-        The item members travel through the explode, so no join back to the
-        items is needed.
+        The item and rate members travel through the explode, so no join back
+        to the items or rates is needed.
         """
         carried = self.kept.select(
             "source_id",
@@ -146,7 +146,8 @@ class RateSelection:
             F.expr(text(get("v", "negotiation_arrangement"))).alias("in_negotiation_arrangement"),
         )
         item_cols = ("in_billing_code_type", "in_billing_code", "in_negotiation_arrangement")
-        return flatten.price_rows(flatten.rate_rows(carried, carry=item_cols), carry=item_cols)
+        rate_cols = ("provider_form", "in_nr_provider_references")
+        return flatten.price_rows(flatten.rate_rows(carried, carry=item_cols), carry=(*item_cols, *rate_cols))
 
     # Providers ---------------------------------------------------------
     @cached_property

@@ -10,6 +10,11 @@ provider entry and NPI position. It is built with two equi-joins:
 Both joins are shuffled on their keys, so a document with a tenth of all
 lines still spreads over every task, and AQE splits partitions that a hot
 group makes skewed. The NPI explode comes last, after the joins.
+
+The analyses that need only totals or the lowest price per provider do not
+start from that table. Most rates of a document apply to one of a few sets of
+provider groups, so prices are first reduced per set (``set_prices``) and then
+meet the set's distinct NPIs or tax ids (``set_members``).
 """
 
 from __future__ import annotations
@@ -122,30 +127,90 @@ def price_by_provider(sel: RateSelection) -> DataFrame:
     )
 
 
-PRICE_KEY = ["source_id", "shard", "line_no", "rate_index", "price_index"]
+SET_KEY = ["source_id", "set_id"]
+# Bins of the distinct-count sketches, as a power of two: a standard error under 1%.
+SKETCH_LOG2_BINS = 14
 
 
-def distinct_npis_approx(pbp: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per code, an estimate of distinct NPIs (HyperLogLog++) and the exact document count."""
-    return pbp.groupBy("billing_code").agg(
-        F.approx_count_distinct("npi", rsd).cast("bigint").alias("npis_estimate"),
-        F.count_distinct("source_id").alias("documents"),
+def _set_id(form: str = "provider_form", ids: str = "in_nr_provider_references") -> F.Column:
+    """A digest of the groups a rate refers to; an inline rate is a set of its own, named by its place."""
+    own = F.concat_ws("\u001f", F.lit("inline"), "shard", "line_no", "rate_index")
+    listed = F.concat_ws("\u001f", F.lit("references"), F.array_sort(F.array_distinct(ids)))
+    return F.md5(F.when(F.col(form) == "inline", own).otherwise(listed))
+
+
+def set_prices(sel: RateSelection) -> DataFrame:
+    """The kept prices with ``set_id``, the set of provider groups they apply to."""
+    return sel.priced.select(
+        "source_id",
+        _set_id().alias("set_id"),
+        F.col("in_billing_code").alias("billing_code"),
+        F.col("in_np_negotiated_type").alias("negotiated_type"),
+        F.col("in_np_billing_class").alias("billing_class"),
+        F.col("in_np_negotiated_rate").alias("negotiated_rate"),
     )
 
 
-def npi_footprint(pbp: DataFrame, headers: DataFrame) -> DataFrame:
-    """Per NPI: documents, payers, codes and prices it appears in.
+def set_members(sel: RateSelection, member: F.Column) -> DataFrame:
+    """Distinct values of ``member``, an expression over provider entries, per set of provider groups.
 
-    Rows are first reduced to one per (npi, price), so the distinct counts
-    run over prices, not over entries and NPI positions.
+    Entries without an NPI reach no provider and are left out.
     """
-    per_price = pbp.select("npi", *PRICE_KEY, "billing_code").distinct()
-    with_payer = per_price.join(per_document(header_payers(headers)), "source_id", "left")
+    has_npi = F.size("provider_npi_list") > 0
+    sets = (
+        sel.rates.where(F.col("provider_form") == "references")
+        .select("source_id", _set_id().alias("set_id"), "in_nr_provider_references")
+        .dropDuplicates(SET_KEY)
+        .select(*SET_KEY, F.explode(F.array_distinct("in_nr_provider_references")).alias("provider_group_id"))
+    )
+    groups = kept_group_entries(sel).where(has_npi).select("source_id", "provider_group_id", member).distinct()
+    inline = flatten.inline_entries(sel.rates).where(has_npi).withColumn("provider_form", F.lit("inline"))
+    own = inline.withColumn("in_nr_provider_references", F.array().cast("array<string>")).select(
+        "source_id", _set_id().alias("set_id"), member
+    )
+    return sets.join(groups, ["source_id", "provider_group_id"]).drop("provider_group_id").unionByName(own).distinct()
+
+
+def set_npis(sel: RateSelection) -> DataFrame:
+    return set_members(sel, F.explode("provider_npi_list").alias("npi"))
+
+
+def set_tins(sel: RateSelection) -> DataFrame:
+    return set_members(sel, F.col("provider_tin_value"))
+
+
+def distinct_npis_approx(sel: RateSelection, log2_bins: int = SKETCH_LOG2_BINS) -> DataFrame:
+    """Per code, an estimate of distinct NPIs (HyperLogLog) and the exact document count.
+
+    Every set of provider groups is sketched once; codes merge the sketches of
+    their sets, so no row is made per code and NPI.
+    """
+    sketches = set_npis(sel).groupBy(*SET_KEY).agg(F.hll_sketch_agg("npi", log2_bins).alias("sketch"))
+    return (
+        set_prices(sel).select(*SET_KEY, "billing_code").distinct()
+        .join(sketches, SET_KEY)
+        .groupBy("billing_code")
+        .agg(
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("npis_estimate"),
+            F.count_distinct("source_id").alias("documents"),
+        )
+    )
+
+
+def npi_footprint(sel: RateSelection, headers: DataFrame) -> DataFrame:
+    """Per NPI: documents, payers, codes and prices it appears in."""
+    prices = set_prices(sel).groupBy(*SET_KEY, "billing_code").agg(F.count(F.lit(1)).alias("n"))
+    per_code = (
+        prices.join(set_npis(sel), SET_KEY)
+        .groupBy("npi", "source_id", "billing_code")
+        .agg(F.sum("n").alias("n"))
+    )
+    with_payer = per_code.join(per_document(header_payers(headers)), "source_id", "left")
     return with_payer.groupBy("npi").agg(
         F.count_distinct("source_id").alias("documents"),
         F.count_distinct("payer").alias("payers"),
         F.count_distinct("billing_code").alias("billing_codes"),
-        F.count(F.lit(1)).alias("prices"),
+        F.sum("n").alias("prices"),
     )
 
 
@@ -160,7 +225,7 @@ def npi_tin_directory(group_providers: DataFrame) -> DataFrame:
     )
 
 
-def payer_network_overlap(pbp: DataFrame, headers: DataFrame) -> DataFrame:
+def payer_network_overlap(sel: RateSelection, headers: DataFrame) -> DataFrame:
     """Jaccard overlap of the NPI sets of every two payers that share an NPI.
 
     NPIs are first grouped by the exact set of payers that price them, and
@@ -169,7 +234,8 @@ def payer_network_overlap(pbp: DataFrame, headers: DataFrame) -> DataFrame:
     not with the number of NPIs. The pairs are the answer itself: at most one
     per two payers, and payers number in the hundreds, not the millions.
     """
-    payer_npis = pbp.select("source_id", "npi").distinct().join(per_document(header_payers(headers)), "source_id").select(
+    priced_npis = set_npis(sel).join(set_prices(sel).select(*SET_KEY).distinct(), SET_KEY, "left_semi")
+    payer_npis = priced_npis.select("source_id", "npi").distinct().join(per_document(header_payers(headers)), "source_id").select(
         "payer", "npi"
     ).distinct()
     sizes = payer_npis.groupBy("payer").agg(F.count(F.lit(1)).alias("n"))
@@ -201,7 +267,7 @@ def payer_network_overlap(pbp: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
-def provider_price_rank(pbp: DataFrame) -> DataFrame:
+def provider_price_rank(sel: RateSelection) -> DataFrame:
     """Providers ranked by their lowest price per code, price type and class (dense rank).
 
     A common code can be priced for most providers of a country, so the
@@ -211,7 +277,8 @@ def provider_price_rank(pbp: DataFrame) -> DataFrame:
     joined back to the providers on (group, rate) and group keys.
     """
     keys = ["billing_code", "negotiated_type", "billing_class"]
-    mins = pbp.groupBy(*keys, "npi").agg(F.min("negotiated_rate").alias("min_rate"))
+    lowest = set_prices(sel).groupBy(*SET_KEY, *keys).agg(F.min("negotiated_rate").alias("min_rate"))
+    mins = lowest.join(set_npis(sel), SET_KEY).groupBy(*keys, "npi").agg(F.min("min_rate").alias("min_rate"))
     ranked_rates = mins.select(*keys, "min_rate").distinct().withColumn(
         "rank", F.row_number().over(Window.partitionBy(*keys).orderBy("min_rate"))
     )
@@ -223,19 +290,23 @@ def provider_price_rank(pbp: DataFrame) -> DataFrame:
     )
 
 
-def tin_price_rollup(pbp: DataFrame) -> DataFrame:
-    """Negotiated dollars by tax id and code, with subtotals per tax id and a grand total."""
-    rows = (
-        pbp.where(F.col("negotiated_type") != "percentage")
-        .select(*PRICE_KEY, "provider_tin_value", "billing_code", "negotiated_rate")
-        .dropDuplicates([*PRICE_KEY, "provider_tin_value"])
+def tin_price_rollup(sel: RateSelection) -> DataFrame:
+    """Negotiated dollars by tax id and code, with subtotals per tax id and a grand total.
+
+    A price counts once for each tax id it reaches.
+    """
+    totals = (
+        set_prices(sel).where(F.col("negotiated_type") != "percentage")
+        .groupBy(*SET_KEY, "billing_code")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("negotiated_rate").alias("total"))
     )
     return (
-        rows.rollup("provider_tin_value", "billing_code")
+        totals.join(set_tins(sel), SET_KEY)
+        .rollup("provider_tin_value", "billing_code")
         .agg(
             F.grouping_id().alias("gid"),
-            F.count(F.lit(1)).alias("prices"),
-            F.sum("negotiated_rate").alias("total_rate"),
+            F.coalesce(F.sum("n"), F.lit(0)).alias("prices"),
+            F.sum("total").alias("total_rate"),
         )
         .select(
             "provider_tin_value",
@@ -454,12 +525,12 @@ def price_by_provider_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def distinct_npis_approx_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return distinct_npis_approx(price_by_provider(_load(spark, tables_dir)[1]))
+    return distinct_npis_approx(_load(spark, tables_dir)[1])
 
 
 def npi_footprint_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     t, sel = _load(spark, tables_dir)
-    return npi_footprint(price_by_provider(sel), plan_headers(t.root_headers, t.manifest))
+    return npi_footprint(sel, plan_headers(t.root_headers, t.manifest))
 
 
 def npi_tin_directory_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -468,15 +539,15 @@ def npi_tin_directory_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def payer_network_overlap_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     t, sel = _load(spark, tables_dir)
-    return payer_network_overlap(price_by_provider(sel), plan_headers(t.root_headers, t.manifest))
+    return payer_network_overlap(sel, plan_headers(t.root_headers, t.manifest))
 
 
 def provider_price_rank_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return provider_price_rank(price_by_provider(_load(spark, tables_dir)[1]))
+    return provider_price_rank(_load(spark, tables_dir)[1])
 
 
 def tin_price_rollup_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tin_price_rollup(price_by_provider(_load(spark, tables_dir)[1]))
+    return tin_price_rollup(_load(spark, tables_dir)[1])
 
 
 def rate_fanout_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from ratelake.functions.dates import publication_date
 from ratelake.operators.headers import plan_headers
 from ratelake.operators.joins import per_document
 from ratelake.operators.selection import RateSelection
-from ratelake.plans.providers import price_by_provider
+from ratelake.plans.providers import SET_KEY, set_prices, set_tins
 from ratelake.session import table_exists
 from ratelake.sources.tables import RateTables
 
@@ -46,9 +46,13 @@ def publications(headers: DataFrame) -> DataFrame:
     return pubs.withColumn("seq", F.row_number().over(w))
 
 
-def price_points(pbp: DataFrame) -> DataFrame:
-    """Per document and price point, the minimum negotiated rate."""
-    return pbp.groupBy("source_id", *POINT).agg(F.min("negotiated_rate").alias("rate"))
+def price_points(sel: RateSelection) -> DataFrame:
+    """Per document and price point, the minimum negotiated rate.
+
+    Prices are reduced per set of provider groups before they meet its tax ids.
+    """
+    lowest = set_prices(sel).groupBy(*SET_KEY, *POINT[:3]).agg(F.min("negotiated_rate").alias("rate"))
+    return lowest.join(set_tins(sel), SET_KEY).groupBy("source_id", *POINT).agg(F.min("rate").alias("rate"))
 
 
 def latest_publications(headers: DataFrame, manifest: DataFrame) -> DataFrame:
@@ -286,17 +290,17 @@ def latest_publications_query(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def price_changes_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, sel, headers = _load(spark, tables_dir)
-    return price_changes(publications(headers), price_points(price_by_provider(sel)))
+    return price_changes(publications(headers), price_points(sel))
 
 
 def unchanged_publications_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, sel, headers = _load(spark, tables_dir)
-    return unchanged_publications(publications(headers), price_points(price_by_provider(sel)))
+    return unchanged_publications(publications(headers), price_points(sel))
 
 
 def current_rates_upsert_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, sel, headers = _load(spark, tables_dir)
-    return current_rates(publications(headers), price_points(price_by_provider(sel)))
+    return current_rates(publications(headers), price_points(sel))
 
 
 def late_listings_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from ratelake.operators.headers import plan_headers
 from ratelake.operators.selection import RateSelection
-from ratelake.plans.providers import price_by_provider
 from ratelake.plans.publications import (
     PLAN,
     current_rates,
@@ -28,7 +27,7 @@ def test_merging_in_date_order_equals_the_one_pass_table(spark, data_root, scrat
     t = RateTables.load(spark, os.path.join(data_root, "sf0.01"))
     sel = RateSelection(t.network_lines, t.provider_lines, t.service_codes)
     pubs = publications(plan_headers(t.root_headers, t.manifest)).persist()
-    points = price_points(price_by_provider(sel)).checkpoint(eager=True)
+    points = price_points(sel).checkpoint(eager=True)
     table = os.path.join(scratch_dir, "current_rates")
 
     order = pubs.orderBy("seq", *PLAN).select("source_id", "published").collect()
