@@ -25,7 +25,7 @@ from ratelake.operators.headers import plan_headers
 from ratelake.operators.joins import per_document
 from ratelake.operators.selection import RateSelection
 from ratelake.plans.providers import SET_KEY, set_prices, set_tins
-from ratelake.session import table_exists
+from ratelake.session import materialize, staging_path, table_exists
 from ratelake.sources.tables import RateTables
 
 PLAN = ["reporting_entity_name", "plan_name", "plan_id_type", "plan_id"]
@@ -129,6 +129,10 @@ def unchanged_publications(pubs: DataFrame, points: DataFrame) -> DataFrame:
 
 
 CURRENT_RATES_COLUMNS = [*PLAN, *POINT, "rate", "source_id", "since"]
+# ``published`` is the date of the plan's publication that the rows come from.
+STORED_RATES_SCHEMA = ", ".join(
+    [*(f"{c} string" for c in (*PLAN, *POINT)), "rate double", "source_id string", "since date", "published date", "plan_key string"]
+)
 
 
 def merge_snapshot(current: DataFrame, snapshot: DataFrame, published, plans: DataFrame | None = None) -> DataFrame:
@@ -165,9 +169,20 @@ def plan_key() -> F.Column:
     return F.md5(F.concat_ws("\u001f", *[F.col(c) for c in PLAN]))
 
 
+def _publication_order(no_source: str) -> F.Column:
+    """Publications of a plan follow each other by date, then source_id; one without a readable date comes first."""
+    return F.struct(
+        F.coalesce("published", F.lit("0001-01-01").cast("date")).alias("day"),
+        F.coalesce("source_id", F.lit(no_source)).alias("source"),
+    )
+
+
 def upsert_publication(current_path: str, snapshot: DataFrame, published, plans: DataFrame | None = None) -> None:
     """Merge one publication per plan into the stored current-rates table at ``current_path``.
 
+    A plan whose stored rows come from a later publication is left alone, so
+    neither a rerun nor a document that arrives late brings old rates back.
+
     The table is Parquet partitioned by :func:`plan_key`, so a merge reads and
     rewrites only the partitions of the plans in ``snapshot`` (dynamic
     partition overwrite) and never touches the others. ``snapshot`` holds
@@ -186,42 +201,62 @@ def upsert_publication(current_path: str, snapshot: DataFrame, published, plans:
     before the write, so the job never reads the files it replaces.
     """
     spark = snapshot.sparkSession
-    covered = snapshot.select(*PLAN) if plans is None else plans.select(*PLAN).unionByName(snapshot.select(*PLAN))
-    plans = covered.distinct().withColumn("plan_key", plan_key())
+    day = F.lit(published).cast("date").alias("published")
+    snapshot = snapshot.select(*PLAN, *POINT, "rate", "source_id", day)
+    covered = snapshot.select(*PLAN, "source_id", "published")
+    if plans is not None:
+        covered = covered.unionByName(plans.select(*PLAN, F.lit(None).cast("string").alias("source_id"), day))
+    covered = (
+        covered.groupBy(*PLAN)
+        .agg(F.max("source_id").alias("source_id"), F.max("published").alias("published"))
+        .withColumn("plan_key", plan_key())
+    )
+    stored = spark.read.schema(STORED_RATES_SCHEMA)
     if table_exists(spark, current_path):
-        current = spark.read.parquet(current_path).join(plans.select("plan_key"), "plan_key", "left_semi").where(
-            F.col("billing_code").isNotNull()
-        ).select(*CURRENT_RATES_COLUMNS)
+        stored = stored.parquet(current_path).join(covered.select("plan_key"), "plan_key", "left_semi")
     else:
-        current = spark.createDataFrame([], snapshot.select(*PLAN, *POINT, "rate", "source_id").schema).withColumn(
-            "since", F.lit(None).cast("date")
-        )
-    merged = merge_snapshot(
-        current, snapshot.select(*PLAN, *POINT, "rate", "source_id"), published, plans.select(*PLAN)
-    ).withColumn(
-        "plan_key", plan_key()
+        stored = spark.createDataFrame([], STORED_RATES_SCHEMA)
+    newest = stored.groupBy("plan_key").agg(F.max(_publication_order("")).alias("newest"))
+    # A publication without any price has no source_id here; on equal dates it counts as the later one.
+    covered = materialize(
+        covered.join(newest, "plan_key", "left")
+        .where(F.col("newest").isNull() | (_publication_order("\uffff") >= F.col("newest")))
+        .select(*PLAN, "plan_key", "published")
     )
-    emptied = plans.join(merged.select("plan_key").distinct(), "plan_key", "left_anti").select(
-        *PLAN,
-        *[F.lit(None).cast("string").alias(c) for c in POINT],
-        F.lit(None).cast("double").alias("rate"),
-        F.lit(None).cast("string").alias("source_id"),
-        F.lit(None).cast("date").alias("since"),
-        "plan_key",
+    current = stored.where(F.col("billing_code").isNotNull()).join(covered, "plan_key", "left_semi")
+    snapshot = snapshot.join(covered.select(*PLAN), PLAN, "left_semi")
+    merged = merge_snapshot(current.select(*CURRENT_RATES_COLUMNS), snapshot, F.col("published"), covered).withColumn(
+        "plan_key", plan_key()
     )
-    rows = merged.unionByName(emptied).checkpoint(eager=True)
+    # The left join keeps a plan without points as its marker row.
+    rows = covered.join(merged.drop(*PLAN), "plan_key", "left").select(*CURRENT_RATES_COLUMNS, "published", "plan_key")
     (
-        rows.write.mode("overwrite")
+        materialize(rows)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("plan_key")
         .parquet(current_path)
     )
 
 
+def merge_publications(current_path: str, pubs: DataFrame, points: DataFrame) -> None:
+    """Merge publications into the stored table: the first of every plan at once, then the second, and so on.
+
+    The number of merges is the longest history of a plan, not the number of documents.
+    """
+    pubs, points = materialize(pubs), materialize(points)
+    for seq in range(1, (pubs.agg(F.max("seq")).first()[0] or 0) + 1):
+        turn = pubs.where(F.col("seq") == seq).select(*PLAN, "source_id", "published")
+        upsert_publication(current_path, points.join(per_document(turn), "source_id"), F.col("published"), turn)
+
+
 def read_current_rates(spark: SparkSession, current_path: str) -> DataFrame:
-    """The stored current-rates table without its partition column and plan markers."""
+    """The stored current-rates table without its partition column and plan markers; empty before the first merge."""
+    if not table_exists(spark, current_path):
+        return spark.createDataFrame([], STORED_RATES_SCHEMA).select(*CURRENT_RATES_COLUMNS)
     return (
-        spark.read.parquet(current_path)
+        spark.read.schema(STORED_RATES_SCHEMA)
+        .parquet(current_path)
         .where(F.col("billing_code").isNotNull())
         .select(*CURRENT_RATES_COLUMNS)
     )
@@ -300,7 +335,9 @@ def unchanged_publications_query(spark: SparkSession, tables_dir: str) -> DataFr
 
 def current_rates_upsert_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, sel, headers = _load(spark, tables_dir)
-    return current_rates(publications(headers), price_points(sel))
+    table = staging_path(spark, "current-rates")
+    merge_publications(table, publications(headers), price_points(sel))
+    return read_current_rates(spark, table)
 
 
 def late_listings_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -78,3 +78,12 @@ def test_empty_publication_deletes_its_plan_only(spark, scratch_dir):
     upsert_publication(table, nothing, "2026-03-01", plans=plan_a)
     rows = {(r.plan_name, r.billing_code) for r in read_current_rates(spark, table).collect()}
     assert rows == {("Plan B", "99213")}
+
+    # Neither a rerun of Plan B's first publication nor an older one that arrives late changes its rows.
+    before = _rows(read_current_rates(spark, table))
+    late = spark.createDataFrame([(*b, "99213", "negotiated", "professional", "22-2", 99.0, "b-0")], schema)
+    upsert_publication(table, late, "2025-12-01")
+    upsert_publication(table, first.where("plan_name = 'Plan B'"), "2026-01-01")
+    # Plan A's prices of January don't return after its empty publication of March.
+    upsert_publication(table, first.where("plan_name = 'Plan A'"), "2026-01-01")
+    assert _rows(read_current_rates(spark, table)) == before
