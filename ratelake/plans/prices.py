@@ -5,9 +5,8 @@ with its item's code type, code and arrangement. Aggregates are keyed by
 service code (and price type or class), so Spark combines map-side before the
 shuffle and the shuffle carries one partial row per key and task.
 
-Exact medians use Spark's ``percentile``, whose state per group is a map of
-distinct values to counts: it grows with the number of distinct prices of a
-code, not with its rows, and merges partially before the shuffle.
+Exact medians come from counts of equal prices (``medians``), so a common
+code spreads over tasks.
 """
 
 from __future__ import annotations
@@ -23,31 +22,68 @@ from ratelake.operators.selection import RateSelection
 from ratelake.sources.services import service_list
 from ratelake.sources.tables import RateTables
 
+# Value ranges between a price and its double that a median is looked up in; each is about 1% wide.
+RANGES_PER_DOUBLING = 64
+
 
 def _load(spark: SparkSession, tables_dir: str) -> tuple[RateTables, RateSelection]:
     t = RateTables.load(spark, tables_dir)
     return t, RateSelection(t.network_lines, t.provider_lines, t.service_codes)
 
 
-def median(col: str) -> F.Column:
-    """Exact median, interpolating linearly between the two middle values."""
-    return F.percentile(F.col(col), 0.5)
+def medians(rows: DataFrame, keys: list[F.Column], value: F.Column) -> DataFrame:
+    """Rows (group, prices, median): per group of ``keys``, its rows and the exact median of ``value``.
+
+    Equal values are counted first. Their counts per value range then show
+    which range holds the middle, and only its values are put in order, so a
+    group with very many distinct values never gathers in one task. An even
+    count takes the mean of the two middle values; nulls count as rows only.
+    """
+    counts = rows.groupBy(F.struct(*keys).alias("group"), value.alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    size = F.floor(F.log2(F.abs("value") + 1) * RANGES_PER_DOUBLING)
+    counts = counts.withColumn("range", F.when(F.col("value") < 0, -size).otherwise(size))
+    ordered = Window.partitionBy("group").orderBy(F.col("range").asc_nulls_last())
+    whole = Window.partitionBy("group")
+    middle = (
+        counts.groupBy("group", "range").agg(F.sum("n").alias("in_range"))
+        .withColumn("before", F.sum("in_range").over(ordered) - F.col("in_range"))
+        .withColumn("prices", F.sum("in_range").over(whole))
+        .withColumn("known", F.sum(F.expr("case when range is not null then in_range end")).over(whole))
+        .withColumn("low", F.expr("(known + 1) div 2"))
+        .withColumn("high", F.expr("known div 2 + 1"))
+        .where("known is null or before < high and before + in_range >= low")
+    )
+    reached = F.col("before") + F.sum("n").over(Window.partitionBy("group", "range").orderBy("value"))
+    return (
+        middle.join(counts, ["group", "range"], "left")
+        .withColumn("reached", reached)
+        .groupBy("group", "prices")
+        .agg(
+            F.max(F.expr("case when low > reached - n and low <= reached then value end")).alias("lower"),
+            F.max(F.expr("case when high > reached - n and high <= reached then value end")).alias("upper"),
+        )
+        .select("group", "prices", F.expr("case when lower = upper then lower else 0.5D * lower + 0.5D * upper end").alias("median"))
+    )
 
 
 def price_stats_by_code(priced: DataFrame) -> DataFrame:
     """Per code type, code, price type and billing class: counts, range, mean and median."""
-    return priced.groupBy(
+    keys = [
         F.col("in_billing_code_type").alias("billing_code_type"),
         F.col("in_billing_code").alias("billing_code"),
         F.col("in_np_negotiated_type").alias("negotiated_type"),
         F.col("in_np_billing_class").alias("billing_class"),
-    ).agg(
+    ]
+    stats = priced.groupBy(F.struct(*keys).alias("group")).agg(
         F.count(F.lit(1)).alias("prices"),
         F.count_distinct("source_id").alias("documents"),
         F.min("in_np_negotiated_rate").alias("min_rate"),
         F.max("in_np_negotiated_rate").alias("max_rate"),
         F.avg("in_np_negotiated_rate").alias("mean_rate"),
-        median("in_np_negotiated_rate").alias("median_rate"),
+    )
+    middle = medians(priced, keys, F.col("in_np_negotiated_rate")).drop("prices")
+    return stats.join(middle, "group").select(
+        "group.*", "prices", "documents", "min_rate", "max_rate", "mean_rate", F.col("median").alias("median_rate")
     )
 
 
@@ -87,11 +123,9 @@ def _with_payer(priced: DataFrame, headers: DataFrame) -> DataFrame:
 
 def payer_price_spread(priced: DataFrame, headers: DataFrame) -> DataFrame:
     """Per code, the lowest and highest payer median of negotiated prices."""
-    per_payer = (
-        _with_payer(priced.where(F.col("in_np_negotiated_type") == "negotiated"), headers)
-        .groupBy(F.col("in_billing_code").alias("billing_code"), "payer")
-        .agg(median("in_np_negotiated_rate").alias("m"))
-    )
+    negotiated = _with_payer(priced.where(F.col("in_np_negotiated_type") == "negotiated"), headers)
+    keys = [F.col("in_billing_code").alias("billing_code"), F.col("payer")]
+    per_payer = medians(negotiated, keys, F.col("in_np_negotiated_rate")).select("group.*", F.col("median").alias("m"))
     return (
         per_payer.groupBy("billing_code")
         .agg(
@@ -188,37 +222,30 @@ def place_of_service_prices(priced: DataFrame) -> DataFrame:
         F.explode(F.array_distinct("in_np_service_codes")).alias("place"),
         "in_np_negotiated_rate",
     )
-    return rows.groupBy("billing_code", "place").agg(
-        F.count(F.lit(1)).alias("prices"), median("in_np_negotiated_rate").alias("median_rate")
-    )
+    middle = medians(rows, [F.col("billing_code"), F.col("place")], F.col("in_np_negotiated_rate"))
+    return middle.select("group.*", "prices", F.col("median").alias("median_rate"))
 
 
 def service_price_matrix(priced: DataFrame) -> DataFrame:
     """Per code, the median negotiated price pivoted into professional and institutional columns."""
-    rate = F.col("in_np_negotiated_rate")
-    cls = F.col("in_np_billing_class")
-    return (
-        priced.where(F.col("in_np_negotiated_type") == "negotiated")
-        .groupBy(F.col("in_billing_code").alias("billing_code"))
-        .agg(
-            F.percentile(F.when(cls == "professional", rate), 0.5).alias("professional"),
-            F.percentile(F.when(cls == "institutional", rate), 0.5).alias("institutional"),
-            F.count(F.lit(1)).alias("prices"),
-        )
+    negotiated = priced.where(F.col("in_np_negotiated_type") == "negotiated")
+    keys = [F.col("in_billing_code").alias("billing_code"), F.col("in_np_billing_class").alias("billing_class")]
+    per_class = medians(negotiated, keys, F.col("in_np_negotiated_rate")).select("group.*", "prices", "median")
+    return per_class.groupBy("billing_code").agg(
+        F.max(F.when(F.col("billing_class") == "professional", F.col("median"))).alias("professional"),
+        F.max(F.when(F.col("billing_class") == "institutional", F.col("median"))).alias("institutional"),
+        F.sum("prices").alias("prices"),
     )
 
 
 def price_outliers(priced: DataFrame, min_rows: int = 5, k: float = 5.0) -> DataFrame:
     """Prices more than ``k`` median absolute deviations from their group's median."""
     keys = ["in_billing_code", "in_np_negotiated_type", "in_np_billing_class"]
-    stats = (
-        priced.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("n"), median("in_np_negotiated_rate").alias("median"))
-        .where(F.col("n") >= min_rows)
-    )
-    with_median = priced.join(stats, keys)
+    columns = [F.col(key) for key in keys]
+    stats = medians(priced, columns, F.col("in_np_negotiated_rate")).where(F.col("prices") >= min_rows)
+    with_median = priced.join(stats.select("group.*", "median"), keys)
     dev = F.abs(F.col("in_np_negotiated_rate") - F.col("median"))
-    mad = with_median.groupBy(*keys).agg(F.percentile(dev, 0.5).alias("mad"))
+    mad = medians(with_median, columns, dev).select("group.*", F.col("median").alias("mad"))
     return (
         with_median.join(mad, keys)
         .where((F.col("mad") > 0) & (dev > k * F.col("mad")))
