@@ -23,7 +23,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratelake.sources.tables import spread
 from ratelake.functions.json import (
     absent,
     all_objects,
@@ -217,9 +216,7 @@ def item_facts(network_lines: DataFrame, service_codes: DataFrame) -> DataFrame:
     (array<string>: billing_code_type and billing_code when absent), rules
     (array<string>; empty for a clean line).
     """
-    parsed = with_parsed_object(
-        spread(network_lines.select("source_id", "shard", "line_no", "line")), "line", "v"
-    ).drop("line")
+    parsed = with_parsed_object(network_lines.select("source_id", "shard", "line_no", "line"), "line", "v").drop("line")
     summarized = parsed.withColumn("_schema", F.expr("schema_of_variant(v)"))
     well_typed = F.when(item_types_clean(F.col("_schema")), F.lit(True)).otherwise(F.expr(item_types_ok("v")))
     typed = summarized.select(

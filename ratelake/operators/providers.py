@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratelake.sources.tables import spread
 from ratelake.functions.json import absent, arr, get, is_obj, num_ok, number_text, with_parsed_object
 from ratelake.operators.items import provider_groups_ok
 
@@ -43,9 +42,7 @@ def provider_facts(provider_lines: DataFrame, carry: tuple[str, ...] = ()) -> Da
     (rules that hold whether or not the group is referenced), and the
     ``carry`` columns of the input.
     """
-    parsed = with_parsed_object(
-        spread(provider_lines.select("source_id", "shard", "line_no", "line", *carry)), "line", "v"
-    ).drop("line")
+    parsed = with_parsed_object(provider_lines.select("source_id", "shard", "line_no", "line", *carry), "line", "v").drop("line")
     gid = get("v", "provider_group_id")
     typed = parsed.select(
         "source_id",

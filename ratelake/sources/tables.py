@@ -44,7 +44,8 @@ def spread(lines: DataFrame) -> DataFrame:
     table written as one row group arrives as one task. At scale the scan
     already yields many more splits than cores and this is a no-op; below
     that, a round-robin repartition of the raw lines (cheap next to parsing
-    them) lets every core parse.
+    them) lets every core parse. Only for plain scans, whose splits are known
+    without running anything.
     """
     cores = lines.sparkSession.sparkContext.defaultParallelism
     if lines.rdd.getNumPartitions() < cores:
@@ -70,8 +71,8 @@ class RateTables:
         return cls(
             manifest=read_table(spark, folder, "rate_manifest"),
             root_headers=read_table(spark, folder, "root_headers"),
-            network_lines=read_table(spark, folder, "network_lines"),
-            provider_lines=read_table(spark, folder, "provider_lines"),
+            network_lines=spread(read_table(spark, folder, "network_lines")),
+            provider_lines=spread(read_table(spark, folder, "provider_lines")),
             fileset_files=read_table(spark, folder, "fileset_files"),
             service_codes=read_table(spark, folder, "service_codes"),
             raw_documents=read_table(spark, folder, "raw_documents"),
