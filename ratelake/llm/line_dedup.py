@@ -2,9 +2,10 @@
 
 A line ends at a line break or a sentence mark, so that a passage is found
 wherever it stands in a paragraph. Every three consecutive lines are hashed.
-Where a hash occurs again, later in the order of doc_id and place, its lines
-go; overlapping windows merge, so a long repeated passage goes as one. The
-first occurrence of every line stays. Everything is built-in column functions.
+Where a hash occurs again, later in the order of
+doc_id and place, its lines go; overlapping and adjoining windows merge, so a
+long repeated passage goes as one. The first occurrence of every line stays.
+Everything is built-in column functions.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from ratelake.session import materialize
 WINDOW = 3
 # Lines keep their end and the white space after it, so that joining them gives back the text.
 LINES = r"regexp_extract_all(text, '[^.!?\\n]*+[.!?\\n][.!?\\s]*+|[^.!?\\n]++', 0)"
-# Three lines shorter than this together, such as initials, may repeat by chance and stay.
+# Stretches shorter than this, such as initials, may repeat by chance and stay.
 LEAST_CHARS = 50
 NO_ID = "9223372036854775807L"
 
@@ -28,14 +29,19 @@ case when size(array_distinct(runs)) = size(runs) then cast(array() as array<int
     transform(filter(s, (x, k) -> k > 0 and x.h = element_at(s, greatest(k, 1)).h), x -> x.i))[0]
 end
 """
-# The text between the windows that go: from the end of one to the start of the next, over their sorted places.
+# Stretches of lines that go, as (from, to) over the sorted places of windows that overlap or adjoin.
+STRETCHES = f"""
+zip_with(
+  filter(_text_gone, (p, k) -> coalesce(p > get(_text_gone, k - 1) + {WINDOW}, true)),
+  filter(_text_gone, (p, k) -> coalesce(get(_text_gone, k + 1) > p + {WINDOW}, true)),
+  (a, b) -> struct(a as start, b + {WINDOW} as stop))
+"""
+LONG_ENOUGH = f"x -> length(array_join(slice(_text_lines, x.start + 1, x.stop - x.start), '')) >= {LEAST_CHARS}"
+# The text between the stretches that go: from the end of one to the start of the next.
 TEXT_LEFT = f"""
-transform(array(filter(_text_gone, p -> length(array_join(slice(_text_lines, p + 1, {WINDOW}), '')) >= {LEAST_CHARS})), gone ->
-  array_join(transform(sequence(0, size(gone)), k ->
-    array_join(slice(_text_lines,
-      case when k = 0 then 1 else element_at(gone, greatest(k, 1)) + {WINDOW + 1} end,
-      greatest(0, case when k = size(gone) then size(_text_lines) else element_at(gone, least(k + 1, size(gone))) end
-        - case when k = 0 then 0 else element_at(gone, greatest(k, 1)) + {WINDOW} end)), '')), ''))[0]
+transform(array(filter({STRETCHES}, {LONG_ENOUGH})), gone ->
+  array_join(transform(sequence(0, size(gone)), k -> transform(array(coalesce(get(gone, k - 1).stop, 0)), start ->
+    array_join(slice(_text_lines, start + 1, coalesce(get(gone, k).start, size(_text_lines)) - start), ''))[0]), ''))[0]
 """
 
 
@@ -48,9 +54,9 @@ def _line_hashes(docs: DataFrame) -> DataFrame:
     )
     count = f"greatest(size(lines) - {WINDOW - 1}, 0)"
     pairs = f"zip_with(slice(lines, 1, {count}), slice(lines, 2, {count}), (a, b) -> xxhash64(a, b))"
-    return hashes.where(F.size("lines") >= WINDOW).select(
-        "doc", "copy", F.expr(f"zip_with({pairs}, slice(lines, 3, {count}), (a, b) -> xxhash64(a, b))").alias("runs")
-    )
+    runs = f"zip_with({pairs}, slice(lines, 3, {count}), (a, b) -> xxhash64(a, b))"
+    # Short texts leave after this; a filter here would cut every text into lines twice.
+    return hashes.select("doc", "copy", F.expr(f"transform(array(lines), lines -> {runs})[0]").alias("runs"))
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
@@ -78,10 +84,10 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """The documents, with all columns, without the lines of windows that occurred before.
 
     No row goes; a text that only repeats others becomes empty. Null and empty
-    texts, and those of fewer than three lines, stay as they are; so do windows
-    of fewer than ``LEAST_CHARS`` characters. Rows that
-    share a doc_id, or have none, are not compared with each other, only with
-    rows of smaller doc_ids.
+    texts, and those of fewer than three lines, stay as they are; so do repeated
+    stretches of fewer than ``LEAST_CHARS`` characters. Rows that share a
+    doc_id, or have none, are not compared with each other, only with rows of
+    smaller doc_ids.
     """
     gone = repeated_windows(docs.select("doc_id", "text")).select(
         F.struct("doc", "copy").alias("_text_key"), F.col("gone").alias("_text_gone")

@@ -169,6 +169,13 @@ def test_repeated_lines_go_after_their_first_place(spark):
         1: texts[0][1], 2: "Other end.", 3: texts[2][1], 4: "", 5: None, 6: "A start.\n"}
 
 
+def test_long_runs_of_short_repeated_lines_go(spark):
+    menu = "".join(f"Item {i}\n" for i in range(12))
+    texts = [(1, "Lunch today\n" + menu), (2, "Dinner today\n" + menu + "Closed on Monday\n")]
+    left = drop_repeated_lines(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert {r["doc_id"]: r["text"] for r in left.collect()} == {1: texts[0][1], 2: "Dinner today\nClosed on Monday\n"}
+
+
 def test_quality_model_learns_and_keeps(spark):
     rng = random.Random(1)
     good = [_prose(rng, 40) for _ in range(200)]
