@@ -1,8 +1,10 @@
 """Removes passages that repeat within or across documents, by windows of three lines.
 
-A line ends at a line break or a sentence mark, so that a passage is found
-wherever it stands in a paragraph. Every three consecutive lines are hashed.
-Where a hash occurs again, later in the order of
+A line ends at a line break or a sentence mark, and inside sentences after
+every word of four or seven letters. Where the next ten words have none, every
+word ends a line. The choice depends on the next words only, so a passage is cut alike wherever it
+stands, and any 50 words in common hold three whole lines. Every three
+consecutive lines are hashed. Where a hash occurs again, later in the order of
 doc_id and place, its lines go; overlapping and adjoining windows merge, so a
 long repeated passage goes as one. The first occurrence of every line stays.
 Everything is built-in column functions.
@@ -16,10 +18,23 @@ from pyspark.sql import functions as F
 from ratelake.session import materialize
 
 WINDOW = 3
+# A line has at most so many words. Whether a word ends one depends on it and the SPAN - 1 words after it, and three whole
+# lines lie between four ends: 4 * SPAN + SPAN - 1 words in common are enough.
+SPAN = 10
 # Lines keep their end and the white space after it, so that joining them gives back the text.
-LINES = r"regexp_extract_all(text, '[^.!?\\n]*+[.!?\\n][.!?\\s]*+|[^.!?\\n]++', 0)"
+# White space is listed, as Java tests plain lists of characters much faster than classes within classes.
+SPACE = r" \\t\\x0B\\f\\r"
+WORD, BLANK = rf"[^.!?\\n{SPACE}]", f"[{SPACE}]"
+SENTENCE_END = rf"{WORD}*+{BLANK}*+(?:[.!?\\n][.!?\\n{SPACE}]*+|\\z)"
+LINES = (
+    f"regexp_extract_all(text, '(?!\\\\z){BLANK}*+(?:(?:{WORD}++{BLANK}++){{0,{SPAN - 1}}}?"
+    f"(?:(?:{WORD}{{4}}|{WORD}{{7}}){BLANK}++|{SENTENCE_END})|{WORD}++{BLANK}++)', 0)"
+)
 # Stretches shorter than this, such as initials, may repeat by chance and stay.
 LEAST_CHARS = 50
+# So do phrases: a stretch holds three ends of sentences or lines, or as many words as any 50 words in common leave between
+# the first and the last equal end.
+LEAST_WORDS = 20
 NO_ID = "9223372036854775807L"
 
 # Places (from 0) of windows whose hash already occurred in the same text.
@@ -36,7 +51,10 @@ zip_with(
   filter(_text_gone, (p, k) -> coalesce(get(_text_gone, k + 1) > p + {WINDOW}, true)),
   (a, b) -> struct(a as start, b + {WINDOW} as stop))
 """
-LONG_ENOUGH = f"x -> length(array_join(slice(_text_lines, x.start + 1, x.stop - x.start), '')) >= {LEAST_CHARS}"
+LONG_ENOUGH = rf"""
+x -> exists(array(array_join(slice(_text_lines, x.start + 1, x.stop - x.start), '')), t -> length(t) >= {LEAST_CHARS}
+  and (regexp_count(t, '[.!?\\n][.!?\\s]*+') >= {WINDOW} or regexp_count(t, '\\S++') >= {LEAST_WORDS}))
+"""
 # The text between the stretches that go: from the end of one to the start of the next.
 TEXT_LEFT = f"""
 transform(array(filter({STRETCHES}, {LONG_ENOUGH})), gone ->
@@ -85,7 +103,8 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
 
     No row goes; a text that only repeats others becomes empty. Null and empty
     texts, and those of fewer than three lines, stay as they are; so do repeated
-    stretches of fewer than ``LEAST_CHARS`` characters. Rows that share a
+    stretches of fewer than ``LEAST_CHARS`` characters, and those that hold
+    neither three ends of sentences nor ``LEAST_WORDS`` words. Rows that share a
     doc_id, or have none, are not compared with each other, only with rows of
     smaller doc_ids.
     """

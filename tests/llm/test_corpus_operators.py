@@ -176,6 +176,18 @@ def test_long_runs_of_short_repeated_lines_go(spark):
     assert {r["doc_id"]: r["text"] for r in left.collect()} == {1: texts[0][1], 2: "Dinner today\nClosed on Monday\n"}
 
 
+def test_fifty_repeated_words_go_without_whole_sentences(spark):
+    rng = random.Random(4)
+    words = lambda n: " ".join(f"{rng.randrange(16 ** rng.randint(1, 9)):x}" for _ in range(n))
+    passages = [words(50) for _ in range(60)]
+    texts = [(i, f"{words(i % 13)} {p} {words(i % 7)}") for i, p in enumerate(passages)]
+    texts += [(100 + i, f"{words(i % 11)} {p} {words(i % 17)}") for i, p in enumerate(passages)]
+    texts += [(200, "Own words " + " ".join(passages[0].split()[:12]) + " and more of them")]
+    left = {r["doc_id"]: r["text"] for r in drop_repeated_lines(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    assert all(left[i] == text for i, text in texts if i < 100 or i == 200)
+    assert all(len(text.split()) - len(left[i].split()) >= 20 for i, text in texts if 100 <= i < 200)
+
+
 def test_quality_model_learns_and_keeps(spark):
     rng = random.Random(1)
     good = [_prose(rng, 40) for _ in range(200)]
