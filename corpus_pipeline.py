@@ -39,12 +39,11 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Takes languages and sources to their target weights, each document at most once.
+    """Takes languages and sources to their target weights, with every document at least once.
 
-    The budget is all tokens, so only sources that exceed their share while
-    others could still fill theirs give any up.
+    What is short of its weight is repeated in further seeded passes, at most four in all.
     """
-    mixed = mix_sources(with_domain(docs), weights={"lang": LANGUAGE_WEIGHTS}, max_epochs=1, budget_share=0.95)
+    mixed = mix_sources(with_domain(docs), budget_share=None, weights={"lang": LANGUAGE_WEIGHTS})
     return mixed.select(*docs.columns)
 
 

@@ -66,9 +66,20 @@ def leaf_budgets(supply: DataFrame, budget: float, weights: list[dict[str, float
     return nodes
 
 
+def keeping_budgets(supply: DataFrame, weights: list[dict[str, float]], max_epochs: int) -> DataFrame:
+    """Rows (leaf, supply, share) of the smallest mix by weight that takes every leaf whole at least once.
+
+    A leaf that would need more than ``max_epochs`` passes gives only those.
+    """
+    # With practically unlimited passes, one token is shared by weight alone.
+    parts = materialize(leaf_budgets(supply, 1.0, weights, 10**9))
+    size = parts.agg(F.max(F.try_divide("supply", "share"))).first()[0] or 0.0
+    return parts.withColumn("share", F.least(F.col("supply") * float(max_epochs), F.col("share") * size))
+
+
 def mix_sources(
     docs: DataFrame,
-    budget_share: float = 1.0,
+    budget_share: float | None = 1.0,
     weights: dict[str, dict[str, float]] | None = None,
     levels: tuple[str, ...] = LEVELS,
     max_epochs: int = 4,
@@ -76,7 +87,8 @@ def mix_sources(
 ) -> DataFrame:
     """The chosen documents with all their columns and ``mix_epoch``, the pass (from 0) that a copy belongs to.
 
-    The budget is ``budget_share`` of all tokens. ``weights`` gives, per level,
+    The budget is ``budget_share`` of all tokens; without it, the mix is as large
+    as it must be to hold every document of a leaf with weight. ``weights`` gives, per level,
     the weights of its names; others weigh 1. No leaf is passed more than
     ``max_epochs`` times. A null name is a name of its own. Null and empty texts
     hold no tokens; they go with the pass their hash puts them in. Rows that
@@ -87,7 +99,11 @@ def mix_sources(
     rows = materialize(docs.select(leaf.alias("leaf"), "doc_id", _token_estimate().alias("tokens")))
     supply = materialize(rows.groupBy("leaf").agg(F.sum("tokens").alias("supply")))
     total = supply.agg(F.sum("supply")).first()[0] or 0
-    shares = leaf_budgets(supply, total * budget_share, [weights.get(x, {}) for x in levels], max_epochs)
+    by_level = [weights.get(x, {}) for x in levels]
+    if budget_share is None:
+        shares = keeping_budgets(supply, by_level, max_epochs)
+    else:
+        shares = leaf_budgets(supply, total * budget_share, by_level, max_epochs)
     # A share that is whole passes but for rounding takes whole passes.
     passes = shares.select(
         "leaf", "supply", "share",

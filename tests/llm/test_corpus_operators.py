@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from ratelake.llm.language_model import score_texts
 from ratelake.llm.licenses import bands_for, find_licenses
 from ratelake.llm.line_dedup import drop_repeated_lines
@@ -244,6 +245,16 @@ def test_mixing_gives_shortages_to_siblings_first(spark):
     assert Counter(map(tuple, again.collect())) == Counter(map(tuple, mixed.collect()))
 
 
+def test_pipeline_mixture_meets_weights_and_keeps_documents(spark):
+    langs = ["en"] * 610 + ["de"] * 170 + ["fr"] * 130 + ["es"] * 90
+    docs = spark.createDataFrame([(i, "x" * 40, lang, "web1") for i, lang in enumerate(langs)], "doc_id long, text string, lang string, source string")
+    mixed = corpus_pipeline.mixture(spark, docs, "").collect()
+    taken = Counter(r["lang"] for r in mixed)
+    assert {r["doc_id"] for r in mixed} == set(range(len(langs)))
+    for lang, share in {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1}.items():
+        assert abs(taken[lang] / len(mixed) - share) < 0.005
+
+
 def test_language_model_scores(docs, rows):
     scored = score_texts(docs).collect()
     held = lambda i: i is not None and zlib.crc32(str(i).encode()) % 7 == 2
