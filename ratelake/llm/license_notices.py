@@ -1,6 +1,27 @@
 """Public licence notices to look for: each licence with the notices that name or grant it."""
 
+def _gnu(name: str, version: str, dated: str) -> list[str]:
+    """The notice that the GNU licences ask for in source files, the short form of it, and the title of the full text."""
+    return [
+        f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {name} "
+        f"as published by the Free Software Foundation, either version {version} of the License, or (at your "
+        "option) any later version.",
+        f"licensed under the GNU {name}, version {version}",
+        f"GNU {name} Version {version}, {dated}",
+    ]
+
+
+def _creative_commons(code: str, name: str, version: str) -> list[str]:
+    """Short notices by code and by name, and the title of the full text."""
+    return [
+        f"Licensed under CC {code} {version}",
+        f"licensed under a Creative Commons {name} {version} International License",
+        f"Creative Commons {name} {version} International Public License",
+    ]
+
+
 LICENSE_NOTICES = {
+    "AGPL-3.0": _gnu("Affero General Public License", "3", "19 November 2007"),
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0",
         'Unless required by applicable law or agreed to in writing, software distributed under the License is '
@@ -10,17 +31,30 @@ LICENSE_NOTICES = {
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
         "that the following conditions are met",
     ],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0"],
+    "CC-BY-4.0": _creative_commons("BY", "Attribution", "4.0"),
+    "CC-BY-NC-4.0": _creative_commons("BY-NC", "Attribution-NonCommercial", "4.0"),
+    "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike", "4.0"),
+    "CC0-1.0": [
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work",
+        "Creative Commons CC0 1.0 Universal",
+    ],
+    "GPL-2.0": _gnu("General Public License", "2", "June 1991"),
     "GPL-3.0": [
         "This work is licensed under the GNU General Public License, version 3",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-        "option) any later version.",
+        *_gnu("General Public License", "3", "29 June 2007"),
+    ],
+    "ISC": [
+        "Released under the ISC License",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ],
+    "LGPL-2.1": _gnu("Lesser General Public License", "2.1", "February 1999"),
+    "LGPL-3.0": _gnu("Lesser General Public License", "3", "29 June 2007"),
     "MIT": [
         "Released under the MIT License",
         'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated '
         'documentation files (the "Software"), to deal in the Software without restriction',
     ],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "Unlicense": ["This is free and unencumbered software released into the public domain."],
 }

@@ -96,6 +96,25 @@ def _notices(notices: dict[str, list[str]], containment: float) -> list[Notices]
     return [Notices(*group, containment) for group in by_length.values()]
 
 
+def _closest(spans: list[tuple[str, int, int, float]]) -> list[tuple[str, int, int, float]]:
+    """The (license, first, last, containment) of a text without those that another licence's notice fits better.
+
+    Notices of related licences differ in a word or two, so each also meets the
+    others' passages. A better fit counts if it covers at least half of the passage.
+    """
+    spans, kept = sorted(spans, key=lambda x: x[1]), []
+    longest = max((last - first for _, first, last, _ in spans), default=0)
+    starts = np.array([x[1] for x in spans])
+    for name, first, last, share in spans:
+        near = spans[np.searchsorted(starts, first - longest) : np.searchsorted(starts, last, "right")]
+        if not any(
+            other != name and better > share and 2 * (min(last, b) - max(first, a) + 1) >= last - first + 1
+            for other, a, b, better in near
+        ):
+            kept.append((name, first, last, share))
+    return kept
+
+
 def find_licenses(
     docs: DataFrame, notices: dict[str, list[str]] | None = None, containment: float = 0.8
 ) -> DataFrame:
@@ -103,7 +122,8 @@ def find_licenses(
 
     start and end (exclusive) are code points of the passage that holds the
     shared shingles; containment is the share of the notice's five-word
-    shingles in it. Passages of one licence that overlap count once. Null and
+    shingles in it. Passages of one licence that overlap count once; where
+    notices of several licences meet a passage, the closest counts. Null and
     empty texts, and texts of fewer than five words, have no rows. Rows without
     a doc_id and repeated rows give their own rows; other columns are not read.
     """
@@ -144,10 +164,13 @@ def find_licenses(
                             spans[-1][1:] = [max(last, spans[-1][1]), max(share, spans[-1][2])]
                         else:
                             spans.append([first, last, share])
+                    by_text: dict[int, list[tuple[str, int, int, float]]] = {}
                     for (text_at, name), spans in merged.items():
+                        by_text.setdefault(text_at, []).extend((name, *span) for span in spans)
+                    for text_at, spans in by_text.items():
                         raw = utf8(batch["text"].iloc[held[text_at]])
                         places = [m.span() for m in WORD.finditer(data[text_at])]
-                        for first, last, share in spans:
+                        for name, first, last, share in _closest(spans):
                             start, end = places[first][0], places[last + SHINGLE_WORDS - 1][1]
                             rows.append((ids[held[text_at]], name, len(raw[:start].decode()), len(raw[:end].decode()), share))
                     held, data, sets, size = [], [], [], 0

@@ -14,6 +14,7 @@ import xxhash
 
 import corpus_pipeline
 from ratelake.llm.language_model import score_texts
+from ratelake.llm.license_notices import LICENSE_NOTICES
 from ratelake.llm.licenses import bands_for, find_licenses
 from ratelake.llm.line_dedup import drop_repeated_lines
 from ratelake.llm.mixing import mix_sources
@@ -146,6 +147,13 @@ def test_licence_notices(spark):
     assert 1 - (1 - 0.5) ** bands_for(0.5, rows=1, certainty=0.99) >= 0.99
 
 
+def test_related_licences_are_told_apart(spark):
+    notices = [(name, text) for name, texts in LICENSE_NOTICES.items() for text in texts]
+    docs = spark.createDataFrame([(i, f"Some words before. {text} And some after.") for i, (_, text) in enumerate(notices)], "doc_id long, text string")
+    found = sorted((r["doc_id"], r["license"]) for r in find_licenses(docs).collect())
+    assert found == [(i, name) for i, (name, _) in enumerate(notices)]
+
+
 def test_top_k_matches_all_scores(spark):
     rng = np.random.default_rng(3)
     vectors = [(i, rng.normal(0, 0.2, 8).round(2).tolist()) for i in range(300)]
