@@ -31,6 +31,8 @@ ASSIGN_MIN = 6
 
 # Strings worth a token count: long runs of key characters that hold a digit and a letter.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}")
+# The same within such a run, between the marks that join paths, assignments and names.
+PART = re.compile(r"(?<![A-Za-z0-9+])(?=[A-Za-z+]*[0-9])(?=[0-9+]*[A-Za-z])[A-Za-z0-9+]{20,}")
 # Digests (MD5, SHA-1, SHA-2 by length) and identifiers (UUIDs, dates and numbers, words joined by marks) are no secrets.
 KNOWN = re.compile(
     r"(?:[0-9A-Fa-f]{32}|[0-9A-Fa-f]{40}|[0-9A-Fa-f]{56}|[0-9A-Fa-f]{64}|[0-9A-Fa-f]{96}|[0-9A-Fa-f]{128}"
@@ -48,12 +50,20 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def random_spans(text: str, vocabulary: tiktoken.Encoding, chars_per_token: float) -> list[tuple[int, int, int]]:
-    """(start, kind, end) of strings that need a token for every ``chars_per_token`` characters or fewer."""
-    return [
-        (m.start(), 3, m.end())
-        for m in CANDIDATE.finditer(text)
-        if not KNOWN.fullmatch(m[0]) and len(m[0]) <= chars_per_token * len(vocabulary.encode_ordinary(m[0]))
-    ]
+    """(start, kind, end) of strings that need a token for every ``chars_per_token`` characters or fewer.
+
+    Words joined to a key hide it in the count of the whole run, so where that
+    passes for text, each part between marks is tested too.
+    """
+
+    def random(found: re.Match) -> bool:
+        return not KNOWN.fullmatch(found[0]) and len(found[0]) <= chars_per_token * len(vocabulary.encode_ordinary(found[0]))
+
+    spans = []
+    for run in CANDIDATE.finditer(text):
+        found = [run] if random(run) else [part for part in PART.finditer(text, *run.span()) if random(part)]
+        spans += [(m.start(), 3, m.end()) for m in found]
+    return spans
 
 
 def written(spans: list[tuple[int, int, int]]) -> str:

@@ -115,6 +115,16 @@ def test_secret_spans(spark):
     assert (found[1]["n_assign"], found[2]["n_access"], found[3]["n_hex"]) == (1, 1, 1)
 
 
+def test_random_keys_are_found_behind_words(spark):
+    # Made-up keys.
+    rng = random.Random(5)
+    keys = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=20)) for _ in range(300)]
+    path = "/download/reports/department/quarterly/"
+    count = lambda texts: sum(r["n_random"] for r in find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), RANKS).collect())
+    assert count([path + key for key in keys]) >= count(keys) > 290
+    assert count([path + hashlib.sha1(b"x").hexdigest().upper()]) == 0
+
+
 def test_quality_counts_match_a_plain_count(docs, rows):
     def count(text):
         words = _words(text)
