@@ -155,16 +155,8 @@ def similar_fingerprints(prints: DataFrame, radius: int) -> DataFrame:
     return rows.groupBy("bin").applyInPandas(links, "u long, v long")
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
-    """One row per document: doc_id, fingerprint (16 hex digits) and component_id.
-
-    component_id is the smallest doc_id among all documents reachable over
-    links of at most ``radius`` differing bits, itself included. Texts that are
-    null, empty or without words have fingerprint zero and link like any other.
-    A row without a doc_id takes part and gets its group's id, or null if no
-    row of the group has one. Repeated rows stay repeated. Other columns are
-    not read.
-    """
+def _grouped(docs: DataFrame, shingle_words: int, radius: int) -> tuple[DataFrame, DataFrame]:
+    """Rows (doc_id, fp) of the documents, and (fp, root, component_id) of their distinct fingerprints."""
 
     def fingerprints(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -179,7 +171,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4) ->
     placed = prints.join(roots.withColumnRenamed("node", "fp"), "fp", "left").withColumn("root", F.coalesce("root", "fp"))
     placed = materialize(placed)
     least = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    classes = placed.join(least, "root").select("fp", "component_id")
+    return rows, placed.join(least, "root").select("fp", "root", "component_id")
+
+
+def near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
+    """One row per document: doc_id, fingerprint (16 hex digits) and component_id.
+
+    component_id is the smallest doc_id among all documents reachable over
+    links of at most ``radius`` differing bits, itself included. Texts that are
+    null, empty or without words have fingerprint zero and link like any other.
+    A row without a doc_id takes part and gets its group's id, or null if no
+    row of the group has one. Repeated rows stay repeated. Other columns are
+    not read.
+    """
+    rows, classes = _grouped(docs, shingle_words, radius)
     return rows.join(classes, "fp").select(
         "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id"
     )
@@ -189,14 +194,21 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int =
     """The documents, one per group of near-duplicates: the one with the smallest doc_id.
 
     All columns stay. Rows that repeat a doc_id count as one document, of which
-    one row stays; a group in which no row has a doc_id keeps its rows, as
-    nothing tells them apart.
+    one row stays; so does one row of a group in which no row has a doc_id.
     """
-    groups = near_duplicates(docs, shingle_words, radius)
-    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_kept_id")).distinct()
+    rows, classes = _grouped(docs, shingle_words, radius)
+    kept = rows.join(classes, "fp").where("doc_id = component_id").select(F.col("doc_id").alias("_kept_id")).distinct()
     named = docs.join(kept, docs["doc_id"].cast("long") == kept["_kept_id"], "left_semi").dropDuplicates(["doc_id"])
-    nameless = groups.where("component_id is null").limit(1)
-    return named if nameless.isEmpty() else named.unionByName(docs.where(F.col("doc_id").isNull()))
+    nameless = classes.where("component_id is null").select(F.col("fp").alias("_fp"), F.col("root").alias("_root"))
+    if nameless.isEmpty():
+        return named
+
+    @F.pandas_udf("long")
+    def fingerprint(texts: pd.Series) -> pd.Series:
+        return pd.Series([simhash(text, shingle_words) for text in texts], dtype="int64")
+
+    alone = docs.where(F.col("doc_id").isNull()).withColumn("_fp", fingerprint("text")).join(nameless, "_fp")
+    return named.unionByName(alone.dropDuplicates(["_root"]).select(*docs.columns))
 
 
 def near_duplicates_query(spark: SparkSession, tables_dir: str) -> DataFrame:

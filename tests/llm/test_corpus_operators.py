@@ -85,6 +85,13 @@ def test_near_duplicate_groups_match_all_pairs(docs, rows):
     assert sorted(kept) == sorted({x for x in smallest.values() if x is not None})
 
 
+def test_rows_without_an_id_are_deduplicated_too(spark):
+    rng = random.Random(3)
+    a, b, c = (" ".join(f"{rng.randrange(10**6)}" for _ in range(40)) for _ in range(3))
+    docs = spark.createDataFrame([(1, a), (None, a), (None, b), (None, b), (None, c)], "doc_id long, text string")
+    assert Counter(map(tuple, drop_near_duplicates(docs).collect())) == Counter([(1, a), (None, b), (None, c)])
+
+
 @pytest.mark.parametrize("radius", [0, 2, 4])
 def test_tree_search_connects_all_values_within_the_radius(radius):
     rng = np.random.default_rng(radius)
