@@ -26,49 +26,57 @@ from ratelake.operators.joins import per_document
 from ratelake.session import materialize
 
 DEPTH = 3
-# Suffixes that one subtree may hold; about 150 MB of Python objects.
+# Suffixes that one subtree may hold; a few dozen megabytes.
 SUBTREE_SUFFIXES = 500_000
-# Distinct words or suffixes that a task counts before it hands them on.
-HELD = 300_000
-# What ends a piece of text, and A-Z, which are read in lower case.
-_BREAKS = ".,;:!?\x0b\x0c\r"
-_PLAIN = bytes.maketrans(
-    (string.ascii_uppercase + _BREAKS).encode(), (string.ascii_lowercase + "\n" * len(_BREAKS)).encode()
-)
+# Words of texts that a task reads before it hands on what it counted.
+HELD = 1_000_000
+# What ends a piece of text, all read as one mark that no word can hold, and A-Z, which are read in lower case.
+_BREAKS = ".,;:!?\n\x0b\x0c\r"
+_MARK = b"."
+_PLAIN = bytes.maketrans((string.ascii_uppercase + _BREAKS).encode(), string.ascii_lowercase.encode() + _MARK * len(_BREAKS))
 
 
-def pieces(text: str | None) -> Iterator[list[bytes]]:
-    """The words of each piece of a text."""
-    return map(bytes.split, utf8(text).translate(_PLAIN).split(b"\n"))
+def words_and_marks(text: str | None) -> list[bytes]:
+    """The words of a text, with a mark after each piece."""
+    return utf8(text).translate(_PLAIN).replace(_MARK, b" . ").split() + [_MARK]
 
 
-def _counted(batches: Iterator[pd.DataFrame], entries) -> Iterator[tuple[str, Counter]]:
-    """(lang, counts) of what ``entries`` makes of each piece, handed on whenever a task holds many."""
-    counts = defaultdict(Counter)
+def _read(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, list[bytes]]]:
+    """(lang, words and marks) of many texts at a time."""
+    held, size = defaultdict(list), 0
     for batch in batches:
         for lang, text in zip(batch["lang"], batch["text"]):
-            for words in filter(None, pieces(text)):
-                counts[lang].update(entries(words))
-            if sum(map(len, counts.values())) > HELD:
-                yield from counts.items()
-                counts.clear()
-    yield from counts.items()
+            words = words_and_marks(text)
+            held[lang] += words
+            size += len(words)
+            if size >= HELD:
+                yield from held.items()
+                held, size = defaultdict(list), 0
+    yield from held.items()
 
 
-def _suffixes(words: list[bytes]) -> Iterator[tuple[bytes, ...]]:
-    return zip(words, [*words[1:], b""], [*words[2:], b"", b""])
+def _sorted_leaves(suffixes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows of ``suffixes`` (word numbers) in ascending order, with their counts added up."""
+    order = np.lexsort(suffixes.T[::-1])
+    suffixes = suffixes[order]
+    starts = _node_starts(suffixes, DEPTH)
+    return suffixes[starts], np.add.reduceat(counts[order], starts) if len(starts) else counts
 
 
-def _prefix_length(words: tuple[bytes, ...], frequent: set[bytes]) -> int:
-    """How many words place a suffix in a subtree: no more suffixes share them than a subtree may hold."""
-    return 1 if words[0] not in frequent else 2 if words[1] not in frequent else DEPTH
+def _node_starts(leaves: np.ndarray, depth: int) -> np.ndarray:
+    """Where the leaves of each node begin: they share their first ``depth`` words."""
+    changed = np.ones(len(leaves), bool)
+    changed[1:] = (leaves[1:, :depth] != leaves[:-1, :depth]).any(axis=1)
+    return np.flatnonzero(changed)
 
 
 def word_totals(texts: DataFrame, most: int) -> DataFrame:
     """Per lang: n, the number of words, and the words that occur more than ``most`` times."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for lang, counts in _counted(batches, iter):
+        for lang, words in _read(batches):
+            counts = Counter(words)
+            del counts[_MARK]
             yield pd.DataFrame({"lang": lang, "word": list(counts), "count": list(counts.values())})
 
     words = texts.mapInPandas(count, "lang string, word binary, count long").groupBy("lang", "word").agg(F.sum("count").alias("count"))
@@ -79,40 +87,55 @@ def phrase_counts(texts: DataFrame, totals: dict[str, tuple[int, set[bytes]]], l
     """Rows (lang, phrase, count) of all phrases of up to three words that occur at least ``least`` times."""
 
     def share_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for lang, counts in _counted(batches, _suffixes):
+        for lang, words in _read(batches):
+            if lang not in totals:
+                continue
             n, frequent = totals[lang]
-            trees, subtrees = 1 + 2 * n // most, defaultdict(list)
-            for words in counts:
-                place = zlib.crc32(b" ".join(words[: _prefix_length(words, frequent)])) % trees
-                subtrees[place].append(words)
-            yield pd.DataFrame(
-                {
-                    "lang": lang,
-                    "subtree": list(subtrees),
-                    "suffixes": [zstandard.compress(b"\n".join(map(b" ".join, found)), 1) for found in subtrees.values()],
-                    "counts": [np.array([counts[words] for words in found], "<i8").tobytes() for found in subtrees.values()],
-                }
-            )
+            numbers = {_MARK: 0}
+            ids = np.fromiter((numbers.setdefault(word, len(numbers)) for word in words), np.int64, len(words))
+            ids = np.concatenate((ids, np.zeros(DEPTH - 1, np.int64)))
+            suffixes = np.stack([ids[k : k + len(words)] for k in range(DEPTH)], axis=1)[ids[: len(words)] > 0]
+            suffixes[suffixes[:, 1] == 0, 2] = 0
+            suffixes, counts = _sorted_leaves(suffixes, np.ones(len(suffixes), np.int64))
+
+            # A suffix goes by its first word; if that is frequent, also by the second, and if both are, by all three.
+            names = list(numbers)
+            place = np.fromiter(map(zlib.crc32, names), np.int64, len(names))
+            often = np.fromiter((name in frequent for name in names), bool, len(names))
+            first, second, third = suffixes.T
+            split = often[first].astype(np.int64)
+            tree = (place[first] + split * 31 * place[second] + split * often[second] * 961 * place[third]) % (1 + 2 * n // most)
+            order = np.argsort(tree, kind="stable")
+            starts = np.flatnonzero(np.diff(tree[order], prepend=-1))
+            rows = []
+            for part in np.split(order, starts[1:]):
+                used, local = np.unique(suffixes[part], return_inverse=True)
+                parts = [b"\n".join([names[i] for i in used.tolist()]), local.astype("<u4").tobytes(), counts[part].astype("<i8").tobytes()]
+                rows.append((lang, int(tree[part[0]]), *[zstandard.compress(x, 1) for x in parts]))
+            yield pd.DataFrame(rows, columns=["lang", "subtree", "words", "suffixes", "counts"])
 
     def read_subtree(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
-        frequent, leaves, nodes = totals[key[0]][1], Counter(), Counter()
-        for suffixes, counts in zip(parts["suffixes"], parts["counts"]):
-            for leaf, count in zip(zstandard.decompress(suffixes).split(b"\n"), np.frombuffer(counts, "<i8").tolist()):
-                leaves[leaf] += count
-        partial = set()
-        for leaf, count in leaves.items():
-            words = leaf.split(b" ")
-            whole = _prefix_length(words, frequent)
-            for depth in range(1, DEPTH + 1):
-                if words[depth - 1]:
-                    node = b" ".join(words[:depth])
-                    nodes[node] += count
-                    if depth < whole:
-                        partial.add(node)
-        found = [(key[0], node.decode(), count) for node, count in nodes.items() if count >= least or node in partial]
+        lang, frequent = key[0], totals[key[0]][1]
+        numbers, suffixes, counts = {_MARK: 0}, [], []
+        for row in parts[["words", "suffixes", "counts"]].itertuples(index=False):
+            words, local, count = map(zstandard.decompress, row)
+            ids = np.array([numbers.setdefault(word, len(numbers)) for word in words.split(b"\n")], np.int64)
+            suffixes.append(ids[np.frombuffer(local, "<u4")].reshape(-1, DEPTH))
+            counts.append(np.frombuffer(count, "<i8"))
+        leaves, counts = _sorted_leaves(np.concatenate(suffixes), np.concatenate(counts))
+        names = list(numbers)
+        often = np.fromiter((name in frequent for name in names), bool, len(names))
+        found = []
+        for depth in range(1, DEPTH + 1):
+            starts = _node_starts(leaves, depth)
+            nodes, total = leaves[starts, :depth], np.add.reduceat(counts, starts)
+            # Below frequent words other subtrees may hold more of the same node.
+            kept = (nodes[:, -1] > 0) & ((total >= least) | (often[nodes].all(axis=1) & (depth < DEPTH)))
+            phrases = [b" ".join([names[i] for i in node]).decode() for node in nodes[kept].tolist()]
+            found += [(lang, phrase, count) for phrase, count in zip(phrases, total[kept].tolist(), strict=True)]
         return pd.DataFrame(found, columns=["lang", "phrase", "count"])
 
-    shared = texts.mapInPandas(share_out, "lang string, subtree long, suffixes binary, counts binary")
+    shared = texts.mapInPandas(share_out, "lang string, subtree long, words binary, suffixes binary, counts binary")
     nodes = shared.groupBy("lang", "subtree").applyInPandas(read_subtree, "lang string, phrase string, count long")
     return nodes.groupBy("lang", "phrase").agg(F.sum("count").alias("count")).where(F.col("count") >= least)
 
