@@ -12,7 +12,7 @@ Everything is built-in column functions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratelake.session import materialize
@@ -36,86 +36,88 @@ LEAST_CHARS = 50
 # the first and the last equal end.
 LEAST_WORDS = 20
 NO_ID = "9223372036854775807L"
+# The most frequent windows of a sample of documents; which ones are found changes only how they are compared.
+SAMPLE, FREQUENT = 0.01, 10_000
+# The stretches to remove are sent to all executors up to this size; beyond it, they and the texts are shuffled.
+BROADCAST_BYTES = 64 << 20
 
-# Places (from 0) of windows whose hash already occurred in the same text.
-REPEATED_HERE = """
-case when size(array_distinct(runs)) = size(runs) then cast(array() as array<int>) else
-  transform(array(sort_array(transform(runs, (h, i) -> struct(h, i)))), s ->
-    transform(filter(s, (x, k) -> k > 0 and x.h = element_at(s, greatest(k, 1)).h), x -> x.i))[0]
-end
-"""
 # Stretches of lines that go, as (from, to) over the sorted places of windows that overlap or adjoin.
 STRETCHES = f"""
 zip_with(
-  filter(_text_gone, (p, k) -> coalesce(p > get(_text_gone, k - 1) + {WINDOW}, true)),
-  filter(_text_gone, (p, k) -> coalesce(get(_text_gone, k + 1) > p + {WINDOW}, true)),
+  filter(gone, (p, k) -> coalesce(p > get(gone, k - 1) + {WINDOW}, true)),
+  filter(gone, (p, k) -> coalesce(get(gone, k + 1) > p + {WINDOW}, true)),
   (a, b) -> struct(a as start, b + {WINDOW} as stop))
 """
-LONG_ENOUGH = rf"""
-x -> exists(array(array_join(slice(_text_lines, x.start + 1, x.stop - x.start), '')), t -> length(t) >= {LEAST_CHARS}
-  and (regexp_count(t, '[.!?\\n][.!?\\s]*+') >= {WINDOW} or regexp_count(t, '\\S++') >= {LEAST_WORDS}))
-"""
-# The text between the stretches that go: from the end of one to the start of the next.
-TEXT_LEFT = f"""
-transform(array(filter({STRETCHES}, {LONG_ENOUGH})), gone ->
-  array_join(transform(sequence(0, size(gone)), k -> transform(array(coalesce(get(gone, k - 1).stop, 0)), start ->
-    array_join(slice(_text_lines, start + 1, coalesce(get(gone, k).start, size(_text_lines)) - start), ''))[0]), ''))[0]
-"""
+
+
+def _text_left(least_chars: int, least_words: int) -> str:
+    """The text between the stretches that go: from the end of one to the start of the next."""
+    long_enough = rf"""
+    x -> exists(array(array_join(slice(_text_lines, x.start + 1, x.stop - x.start), '')), t -> length(t) >= {least_chars}
+      and (regexp_count(t, '[.!?\\n][.!?\\s]*+') >= {WINDOW} or regexp_count(t, '\\S++') >= {least_words}))
+    """
+    return f"""
+    transform(array(filter(_text_gone, {long_enough})), gone ->
+      array_join(transform(sequence(0, size(gone)), k -> transform(array(coalesce(get(gone, k - 1).stop, 0)), start ->
+        array_join(slice(_text_lines, start + 1, coalesce(get(gone, k).start, size(_text_lines)) - start), ''))[0]), ''))[0]
+    """
 
 
 def _line_hashes(docs: DataFrame) -> DataFrame:
-    """Rows (doc, copy, runs): the order key of a document, a digest of its text, and the hashes of its windows."""
+    """Rows (doc, copy, row, runs): the order keys of a document, a digest of its text, and the hashes of its windows."""
     hashes = docs.select(
         F.expr(f"coalesce(cast(doc_id as long), {NO_ID})").alias("doc"),
         F.xxhash64("text").alias("copy"),
+        F.monotonically_increasing_id().alias("row"),
         F.expr(f"transform({LINES}, line -> xxhash64(trim(trailing ' \\n' from line)))").alias("lines"),
     )
     count = f"greatest(size(lines) - {WINDOW - 1}, 0)"
     pairs = f"zip_with(slice(lines, 1, {count}), slice(lines, 2, {count}), (a, b) -> xxhash64(a, b))"
     runs = f"zip_with({pairs}, slice(lines, 3, {count}), (a, b) -> xxhash64(a, b))"
     # Short texts leave after this; a filter here would cut every text into lines twice.
-    return hashes.select("doc", "copy", F.expr(f"transform(array(lines), lines -> {runs})[0]").alias("runs"))
+    return hashes.select("doc", "copy", "row", F.expr(f"transform(array(lines), lines -> {runs})[0]").alias("runs"))
 
 
-def repeated_windows(docs: DataFrame) -> DataFrame:
-    """Rows (doc, copy, gone): the sorted places of the windows to remove from each text that has any."""
-    runs = materialize(_line_hashes(docs))
-    first = (
-        runs.select("doc", F.explode(F.array_distinct("runs")).alias("run"))
-        .groupBy("run").agg(F.count("doc").alias("texts"), F.min("doc").alias("first_doc"))
-        .where("texts > 1").select("run", "first_doc")
-    )
-    # Coalescing to more partitions than there are moves nothing; it lets the join split a very frequent window.
-    first = materialize(first.coalesce(1_000_000))
-    elsewhere = (
-        runs.select("doc", "copy", F.posexplode("runs").alias("place", "run"))
-        .join(first, "run").where("doc > first_doc")
-        .groupBy("doc", "copy").agg(F.collect_set("place").alias("gone"))
-    )
-    here = runs.select("doc", "copy", F.expr(REPEATED_HERE).alias("gone")).where(F.size("gone") > 0)
-    return elsewhere.union(here).groupBy("doc", "copy").agg(
-        F.sort_array(F.array_distinct(F.flatten(F.collect_list("gone")))).alias("gone")
-    )
+def repeated_stretches(docs: DataFrame) -> DataFrame:
+    """Rows (doc, copy, gone): the stretches of lines to remove from each text that has any."""
+    texts = materialize(_line_hashes(docs))
+    windows = texts.select("doc", "row", F.posexplode("runs").alias("place", "run"))
+    frequent = F.broadcast(materialize(
+        texts.sample(SAMPLE, 1).select(F.explode("runs").alias("run")).groupBy("run").count()
+        .where("count > 1").orderBy(F.desc("count"), "run").limit(FREQUENT).select("run")
+    ))
+    turn = F.row_number().over(Window.partitionBy("run").orderBy("doc", "row", "place"))
+    rare = windows.join(frequent, "run", "left_anti").withColumn("turn", turn).where("turn > 1")
 
+    common = windows.join(frequent, "run").withColumn("at", F.struct("doc", "row", "place"))
+    first = common.groupBy("run").agg(F.min("at").alias("first"))
+    later = common.join(F.broadcast(first), "run").where("at > first")
 
-def drop_repeated_lines(docs: DataFrame) -> DataFrame:
+    gone = rare.select("row", "place").union(later.select("row", "place")).groupBy("row").agg(F.sort_array(F.collect_list("place")).alias("gone"))
+    # Rows that repeat a whole row take its stretches, so that such rows stay alike.
+    rows = texts.groupBy("doc", "copy").agg(F.min("row").alias("row"))
+    return rows.join(gone, "row").select("doc", "copy", F.expr(STRETCHES).alias("gone"))
+
+
+def drop_repeated_lines(docs: DataFrame, least_chars: int = LEAST_CHARS, least_words: int = LEAST_WORDS) -> DataFrame:
     """The documents, with all columns, without the lines of windows that occurred before.
 
     No row goes; a text that only repeats others becomes empty. Null and empty
     texts, and those of fewer than three lines, stay as they are; so do repeated
-    stretches of fewer than ``LEAST_CHARS`` characters, and those that hold
-    neither three ends of sentences nor ``LEAST_WORDS`` words. Rows that share a
-    doc_id, or have none, are not compared with each other, only with rows of
-    smaller doc_ids.
+    stretches of fewer than ``least_chars`` characters, and those that hold
+    neither three ends of sentences nor ``least_words`` words. With both at 0,
+    every repeated window goes. Documents without a doc_id come last. Rows with the same
+    doc_id and text are changed alike, as if there were one.
     """
-    gone = repeated_windows(docs.select("doc_id", "text")).select(
+    gone = materialize(repeated_stretches(docs.select("doc_id", "text")).select(
         F.struct("doc", "copy").alias("_text_key"), F.col("gone").alias("_text_gone")
-    )
+    ))
+    room = gone.agg(F.sum(16 * F.size("_text_gone") + 64)).first()[0] or 0
     keyed = docs.withColumn(
         "_text_key", F.expr(f"struct(coalesce(cast(doc_id as long), {NO_ID}) as doc, xxhash64(text) as copy)")
-    ).join(gone, "_text_key", "left")
+    ).join(F.broadcast(gone) if room <= BROADCAST_BYTES else gone, "_text_key", "left")
     lines = keyed.withColumn("_text_lines", F.expr(f"case when _text_gone is not null then {LINES} end"))
-    text = F.expr(f"case when _text_gone is null then text else {TEXT_LEFT} end")
+    text = F.expr(f"case when _text_gone is null then text else {_text_left(least_chars, least_words)} end")
     return lines.withColumn("text", text).select(*docs.columns)
 
 
