@@ -134,11 +134,6 @@ def all_objects(array_sql: str, var: str, predicate: str) -> str:
     return f"coalesce(forall({array_sql}, {var} -> not {is_obj(var)} or ({predicate})), true)"
 
 
-def any_object(array_sql: str, var: str, predicate: str) -> str:
-    """SQL: ``predicate`` holds for some object element of an array."""
-    return f"coalesce(exists({array_sql}, {var} -> {is_obj(var)} and ({predicate})), false)"
-
-
 def text(x: str) -> str:
     """SQL: a string member as text ('' when absent); numbers give their text."""
     return f"coalesce(try_variant_get({x}, '$', 'string'), '')"

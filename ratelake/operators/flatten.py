@@ -57,8 +57,8 @@ def bundle_components(kept: DataFrame) -> DataFrame:
 def rate_rows(kept: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per object rate of a kept item, keeping the rate as variant ``r``.
 
-    ``provider_form`` is ``references`` when the rate has a non-null
-    ``provider_references`` member (even ``[]``), else ``inline``.
+    ``provider_form`` is ``references`` when the rate has the
+    ``provider_references`` key (even with ``[]`` or null), else ``inline``.
     ``in_nr_provider_references`` holds the ids as key text in source order.
     """
     rows = _explode_objects(kept, arr(get("v", "negotiated_rates")), "rate_index", "r", [*LINE_KEYS, *carry])
@@ -68,7 +68,7 @@ def rate_rows(kept: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
         *carry,
         "rate_index",
         "r",
-        F.expr(f"case when {refs} is null or is_variant_null({refs}) then 'inline' else 'references' end").alias(
+        F.expr(f"case when {refs} is null then 'inline' else 'references' end").alias(
             "provider_form"
         ),
         F.expr(

@@ -183,7 +183,7 @@ rate_elems AS (
 ),
 rates AS (
     SELECT source_id, shard, line_no, CAST(rate_index AS BIGINT) AS rate_index, r,
-           CASE WHEN {_absent('r', '$.provider_references')} THEN 'inline' ELSE 'references' END AS provider_form
+           CASE WHEN json_type(r, '$.provider_references') IS NULL THEN 'inline' ELSE 'references' END AS provider_form
     FROM rate_elems WHERE json_type(r) = 'OBJECT'
 ),
 rate_ids AS (

@@ -6,17 +6,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Settings that every job in this package expects. They only change how Spark
-# plans the work, never the results.
-RECOMMENDED_CONF = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.parquet.compression.codec": "zstd",
-}
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for staged tables and checkpoints.
 
@@ -58,6 +47,12 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
+def delete_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job itself made in this run."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
 def arrow_uri(uri: str) -> str:
     """``uri`` as pyarrow's file systems name it: they know ``s3``, not Hadoop's ``s3a`` and ``s3n``."""
     for scheme in ("s3a://", "s3n://"):

@@ -25,13 +25,14 @@ from __future__ import annotations
 import json
 import re
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelake.session import arrow_uri
+from ratelake.sources.folders import list_files
 
 SECTIONS = (b"in_network", b"provider_references")
 ROOT_SECTION = "root"
@@ -96,8 +97,9 @@ class _Reader:
     def take_value(self) -> bytes:
         """The raw bytes of the JSON value at ``pos``; reads more chunks as needed."""
         self.skip_ws()
+        scan = _ValueScan()
         while True:
-            end = _value_end(self.buf, self.pos)
+            end = scan.end(self.buf, self.pos)
             if end >= 0:
                 value = bytes(self.buf[self.pos : end])
                 self.pos = end
@@ -106,58 +108,47 @@ class _Reader:
                 raise SplitError("document ends inside a value")
 
 
-def _string_end(buf: bytearray, i: int) -> int:
-    j = i + 1
-    while True:
-        m = _IN_STRING.search(buf, j)
-        if m is None:
-            return -1
-        k = m.start()
-        if buf[k] == 0x5C:
-            j = k + 2
-            if j > len(buf):
-                return -1
-            continue
-        return k + 1
+_CLOSE = {0x7D: 0x7B, 0x5D: 0x5B}
 
 
-_CLOSE = {0x7D: 0x7B, 0x5D: 0x5B}
+class _ValueScan:
+    """Looks for the end of one value, and goes on where it stopped when more bytes have come."""
 
+    def __init__(self):
+        self.done = 0  # bytes of the value that are scanned
+        self.open: list[int] = []  # brackets not yet closed
+        self.quoted = False
 
-def _value_end(buf: bytearray, i: int) -> int:
-    """End offset of the value starting at ``i``, or -1 if the buffer ends first."""
-    if i >= len(buf):
-        return -1
-    c = buf[i]
-    if c == 0x22:
-        return _string_end(buf, i)
-    if c in (0x7B, 0x5B):
-        stack = []
-        j = i
-        while True:
-            m = _STRUCT.search(buf, j)
-            if m is None:
-                return -1
-            k = m.start()
-            ch = buf[k]
-            if ch == 0x22:
-                e = _string_end(buf, k)
-                if e < 0:
+    def end(self, buf: bytearray, start: int) -> int:
+        """End offset of the value starting at ``start``, or -1 if the buffer ends first."""
+        if start >= len(buf):
+            return -1
+        first = buf[start]
+        if first in b"}],:":
+            raise SplitError(f"unexpected {chr(first)} at byte offset {start}")
+        if first not in b'"{[':
+            found = _SCALAR_END.search(buf, start + self.done)
+            self.done = len(buf) - start
+            return found.start() if found else -1
+        at = start + self.done
+        while found := (_IN_STRING if self.quoted else _STRUCT).search(buf, at):
+            char, at = found.group()[0], found.end()
+            if char == 0x5C:
+                if at == len(buf):
+                    # The escaped character is still to come.
+                    self.done = at - 1 - start
                     return -1
-                j = e
-            elif ch in (0x7B, 0x5B):
-                stack.append(ch)
-                j = k + 1
-            else:
-                if not stack or stack.pop() != _CLOSE[ch]:
-                    raise SplitError(f"unbalanced bracket at byte offset {k}")
-                j = k + 1
-                if not stack:
-                    return j
-    if c in (0x7D, 0x5D, 0x2C, 0x3A):
-        raise SplitError(f"unexpected {chr(c)} at byte offset {i}")
-    m = _SCALAR_END.search(buf, i)
-    return m.start() if m else -1
+                at += 1
+            elif char == 0x22:
+                self.quoted = not self.quoted
+            elif char in b"{[":
+                self.open.append(char)
+            elif not self.open or self.open.pop() != _CLOSE[char]:
+                raise SplitError(f"unbalanced bracket at byte offset {at - 1}")
+            if not self.quoted and not self.open:
+                return at
+        self.done = len(buf) - start
+        return -1
 
 
 def _no_constant(name: str):
@@ -266,54 +257,40 @@ def stream_chunks(uri: str, content_encoding: str | None = None, size: int = CHU
         yield from _decoded(iter(lambda: stream.read(size), b""), content_encoding, size)
 
 
-def _split_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """mapInArrow body: split each document row, emit rows in byte-capped batches."""
-    out: dict[str, list] = {"source_id": [], "section": [], "ordinal": [], "json": [], "error": []}
-    size = 0
-
-    def flush():
-        nonlocal size
-        batch = pa.RecordBatch.from_pydict(
-            out,
-            schema=pa.schema(
-                [
-                    ("source_id", pa.string()),
-                    ("section", pa.string()),
-                    ("ordinal", pa.int64()),
-                    ("json", pa.string()),
-                    ("error", pa.string()),
-                ]
-            ),
-        )
-        for v in out.values():
-            v.clear()
+_SPLIT_ARROW = pa.schema(
+    [("source_id", pa.string()), ("section", pa.string()), ("ordinal", pa.int64()), ("json", pa.string()), ("error", pa.string())]
+)
+
+
+def _splitter(chunks_of: Callable[[dict], Iterator[bytes]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A mapInArrow function that splits each document row, whose bytes ``chunks_of`` gives, into batches of bounded size."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        out: list[tuple] = []
         size = 0
-        return batch
 
-    for batch in batches:
-        cols = batch.to_pydict()
-        for source_id, encoding, body in zip(cols["source_id"], cols["content_encoding"], cols["body"]):
-            error = None
-            try:
-                for section, ordinal, text in split_stream(body_chunks(body or b"", encoding)):
-                    out["source_id"].append(source_id)
-                    out["section"].append(section)
-                    out["ordinal"].append(ordinal)
-                    out["json"].append(text)
-                    out["error"].append(None)
-                    size += len(text)
-                    if size >= BATCH_BYTES or len(out["json"]) >= BATCH_ROWS:
-                        yield flush()
-            except SplitError as err:
-                error = str(err) or "not one JSON object"
-            # One status row per document: section NULL, error NULL when clean.
-            out["source_id"].append(source_id)
-            out["section"].append(None)
-            out["ordinal"].append(None)
-            out["json"].append(None)
-            out["error"].append(error)
-    if out["source_id"]:
-        yield flush()
+        def batch_of_rows() -> pa.RecordBatch:
+            columns = zip(*out, strict=True)
+            return pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, _SPLIT_ARROW, strict=True)], schema=_SPLIT_ARROW)
+
+        for batch in batches:
+            for row in batch.to_pylist():
+                error = None
+                try:
+                    for section, ordinal, text in split_stream(chunks_of(row)):
+                        out.append((row["source_id"], section, ordinal, text, None))
+                        size += len(text)
+                        if size >= BATCH_BYTES or len(out) >= BATCH_ROWS:
+                            yield batch_of_rows()
+                            out, size = [], 0
+                except (SplitError, OSError) as err:
+                    error = str(err) or type(err).__name__
+                # One status row per document: section NULL, error NULL when clean.
+                out.append((row["source_id"], None, None, None, error))
+        if out:
+            yield batch_of_rows()
+
+    return split
 
 
 def split_with_status(raw_documents: DataFrame) -> DataFrame:
@@ -324,7 +301,30 @@ def split_with_status(raw_documents: DataFrame) -> DataFrame:
     """
     docs = raw_documents.select("source_id", "content_encoding", "body")
     n = docs.sparkSession.sparkContext.defaultParallelism
-    return docs.repartition(n, "source_id").mapInArrow(_split_batches, SPLIT_SCHEMA)
+    split = _splitter(lambda row: body_chunks(row["body"] or b"", row["content_encoding"]))
+    return docs.repartition(n, "source_id").mapInArrow(split, SPLIT_SCHEMA)
+
+
+def document_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents (source_id, uri, size_bytes) in a folder of ``.json`` and ``.json.gz`` files, found by listing it.
+
+    A document's id is its file name without these endings. Other files are ignored.
+    """
+    files = list_files(spark, folder).withColumn("name", F.substring_index("path", "/", -1)).where("name rlike '[.]json([.]gz)?$'")
+    return files.select(
+        F.regexp_replace("name", "[.]json([.]gz)?$", "").alias("source_id"), F.col("uri"), "size_bytes"
+    )
+
+
+def split_files_with_status(files: DataFrame) -> DataFrame:
+    """Like :func:`split_with_status`, for documents given by address (source_id, uri).
+
+    Tasks open the files and stream them, so a document may be larger than any
+    row or any worker's memory. Each task takes one file.
+    """
+    docs = files.select("source_id", "uri")
+    split = _splitter(lambda row: stream_chunks(row["uri"], "gzip" if row["uri"].endswith(".gz") else None))
+    return docs.repartition(max(1, docs.count())).mapInArrow(split, SPLIT_SCHEMA)
 
 
 def split_documents(split: DataFrame) -> DataFrame:

@@ -26,6 +26,7 @@ The opener is a parameter: a callable ``(url, timeout) -> response`` with
 from __future__ import annotations
 
 import email.utils
+import hashlib
 import http.client
 import time
 import urllib.error
@@ -145,8 +146,9 @@ def _default_opener(url: str, timeout: float):
 
 
 def _staged_name(uri: str) -> str:
+    """A file name for an address; other addresses of the document, even with the same file name, get another."""
     name = uri.split("?", 1)[0].rstrip("/").rsplit("/", 1)[-1]
-    return name or "document"
+    return f"{hashlib.sha256(uri.encode()).hexdigest()[:12]}-{name or 'document'}"
 
 
 def fetch_documents(
@@ -161,7 +163,7 @@ def fetch_documents(
 ) -> DataFrame:
     """Download every distinct (source_id, uri) listing whose scheme is in ``schemes``.
 
-    Each body is streamed to ``staging/<source_id>/<file name>`` (any file
+    Each body is streamed to ``staging/<source_id>/<digest of the address>-<file name>`` (any file
     system pyarrow reaches: local, ``s3://``, ``gs://``), overwriting what an
     earlier attempt left. Returns one row per listing (see ``FETCH_SCHEMA``);
     ``content_encoding`` is ``gzip`` when the server says so or the name ends

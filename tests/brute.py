@@ -202,7 +202,7 @@ def select(network_rows, provider_rows, codes):
         if not listed or rules:
             continue
         for ri, rate in objs(v.get("negotiated_rates")):
-            refs_present = rate.get("provider_references") is not None
+            refs_present = "provider_references" in rate
             ids = [id_text(x) for x in rate.get("provider_references") or [] if x is not None]
             rates.append((*key, ri, "references" if refs_present else "inline", tuple(ids)))
             referenced.update((r["source_id"], i) for i in ids)

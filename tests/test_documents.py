@@ -103,26 +103,61 @@ def test_shards_are_capped_and_round_trip(spark, data_root, scratch_dir):
     raw = read_table(spark, os.path.join(data_root, "sf0.001"), "raw_documents")
     rows = split_documents(split_with_status(raw)).persist()
     out = os.path.join(scratch_dir, "shards")
-    write_ndjson_shards(rows, out, max_lines_per_file=7)
+    longest = max(len(r.json.encode()) for r in rows.collect())
+    write_ndjson_shards(rows, out, max_bytes=longest + 3000)
 
-    seen = []
+    seen, shards = [], set()
     for dirpath, _, files in os.walk(out):
         for name in files:
             if name.startswith("part-"):
+                assert 0 < os.path.getsize(os.path.join(dirpath, name)) <= longest + 3000
                 with open(os.path.join(dirpath, name), encoding="utf-8") as f:
-                    lines = f.read().splitlines()
-                assert 0 < len(lines) <= 7
-                doc = os.path.basename(os.path.dirname(dirpath)).split("=", 1)[1]
-                section = os.path.basename(dirpath).split("=", 1)[1]
+                    lines = f.read().split("\n")[:-1]
+                doc, section = (part.split("=", 1)[1] for part in dirpath.split(os.sep)[-3:-1])
+                assert dirpath not in shards
+                shards.add(dirpath)
                 seen += [(doc, section, line) for line in lines]
     expected = [(r.source_id, r.section, r.json) for r in rows.collect()]
     assert sorted(seen) == sorted(expected)
     # Every line parses back to one JSON value with no raw line break inside.
     assert all(json.loads(line) is not None for _, _, line in seen)
 
+    assert len(shards) > rows.select("source_id", "section").distinct().count()
+
     with pytest.raises(AnalysisException):
-        write_ndjson_shards(rows, out, max_lines_per_file=7)
-    write_ndjson_shards(rows, out, overwrite=True, max_lines_per_file=1000)
+        write_ndjson_shards(rows, out)
+    write_ndjson_shards(rows, out, overwrite=True)
+
+
+@pytest.mark.parametrize("size", [1, 2, 3, 7, 50])
+def test_values_cut_anywhere_are_found(size):
+    """A made-up document with escapes, nested brackets and scalars, read a few bytes at a time."""
+    text = rb'{"a\\\"]": [1, {"x": "}]\\"}], "in_network": [{"s": "\\\"{", "n": [[], {}]}, 1.50, "t\\", null], "z": -2e5}'
+    whole = list(split_stream([text]))
+    assert [row[2] for row in whole[:-1]] == [r'{"s": "\\\"{", "n": [[], {}]}', "1.50", r'"t\\"', "null"]
+    assert list(split_stream(text[i : i + size] for i in range(0, len(text), size))) == whole
+
+
+def test_large_elements_take_time_in_proportion():
+    """Every byte of an element is looked at once, however many reads it arrives in."""
+    import ratelake.sources.documents as documents
+
+    text = b'{"in_network":[{"a":[' + b'{"b":"c"},' * 40_000 + b'{}]}]}'
+    scanned = []
+    original = documents._ValueScan.end
+
+    def end(self, buf, start):
+        before = self.done
+        found = original(self, buf, start)
+        scanned.append((found - start if found >= 0 else self.done) - before)
+        return found
+
+    documents._ValueScan.end = end
+    try:
+        list(split_stream(text[i : i + 1000] for i in range(0, len(text), 1000)))
+    finally:
+        documents._ValueScan.end = original
+    assert sum(scanned) < 1.1 * len(text)
 
 
 def test_edges_of_a_document():

@@ -95,7 +95,7 @@ def test_retries_transient_errors_but_not_client_errors(spark, scratch_dir):
     }
     assert rows["flaky"].attempts == 3 and rows["flaky"].error is None
     assert rows["flaky"].content_encoding == "gzip" and rows["flaky"].bytes == 7
-    assert rows["flaky"].staged_path.endswith("/flaky/flaky.json")
+    assert rows["flaky"].staged_path.endswith("-flaky.json")
     assert rows["gone"].attempts == 1 and rows["gone"].http_status == 404
     assert rows["busy"].attempts == 4 and rows["busy"].http_status == 503
 
