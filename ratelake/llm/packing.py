@@ -1,98 +1,181 @@
 """Packs documents into fixed-length token sequences that each hold the target mixture of sources.
 
-Every source is a queue of tokens. Deficit round-robin fills a sequence from
-all queues by weight; what a queue is owed in fractions of a token carries over
-to the next sequence. The schedule repeats after ``CYCLE`` sequences until a
-queue runs short, so its place in the sequences follows from a token's place in
-its queue alone. Tasks cut their own documents by it, and no tokens move between
-them. Only the last sequence needs padding.
+Every source is a queue of tokens, and each sequence takes from all queues by
+their shares. What a queue is owed in fractions of a token is carried over the
+whole run of sequences: the tokens that are left over are dealt one by one,
+spread evenly, until every queue is used up. Which sequence a token goes to follows from its
+place in its queue alone, by whole-number arithmetic. So tasks cut their own
+documents, and no tokens move between them. Only the last sequence needs padding.
 """
 
 from __future__ import annotations
 
 import os
-from bisect import bisect_right
 from collections.abc import Iterator
-from dataclasses import dataclass
+from math import gcd
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratelake.llm.tokens import encoding, id_type
+from ratelake.llm.tokens import encode, encoding, id_type
+from ratelake.operators.joins import per_document
 from ratelake.session import materialize
 
-CYCLE = 64
-# The largest sources have queues of their own; all others share the last one.
-QUEUES = 64
 END_ID = 1
-# Queue starts of a task are rows of three numbers; so many of them take a few megabytes.
-STARTS_BROADCAST_ROWS = 200_000
 # Ids that leave a task together.
 IDS_AT_ONCE = 2_000_000
 
 
-@dataclass
-class Phase:
-    """A cycle of sequences, repeated while no queue runs short."""
-
-    sequence: int  # the first sequence
-    starts: list[int]  # per queue, its tokens before this phase
-    each: list[int]  # per queue, its tokens in a cycle
-    cuts: list[list[int]]  # per queue, its tokens in a cycle before each sequence, and all
-    offsets: list[list[int]]  # per queue, where its tokens start in each sequence
-
-
-def schedule(tokens: list[int], weights: list[float], length: int) -> list[Phase]:
-    """The phases that place all ``tokens`` of each queue; a queue without weight waits for the others."""
-    left, phases, sequence = np.array(tokens, np.int64), [], 0
-    weights = np.array(weights, float)
-    while left.any():
-        open_ = np.where((left > 0) & (weights > 0), weights, 0.0)
-        open_ = open_ if open_.any() else (left > 0).astype(float)
-        given = np.zeros((CYCLE + 1, len(left)), np.int64)
-        owed = np.zeros(len(left))
-        for k in range(CYCLE):
-            rest = left - given[k]
-            room = int(min(length, rest.sum()))
-            share = np.where(rest > 0, open_, 0.0)
-            share = share if share.any() else (rest > 0).astype(float)
-            owed += length * share / max(share.sum(), 1e-300)
-            take = np.clip(np.floor(owed), 0, rest).astype(np.int64)
-            while (gap := room - int(take.sum())) != 0:
-                # Fill the sequence from those owed most, or take back from those owed least.
-                able = np.flatnonzero(take < rest if gap > 0 else take > 0)
-                order = able[np.argsort((take - owed)[able] * (1 if gap > 0 else -1), kind="stable")]
-                step = max(1, abs(gap) // len(order))
-                for q in order[: abs(gap)]:
-                    take[q] += min(step, rest[q] - take[q]) if gap > 0 else -min(step, take[q])
-            owed -= take
-            given[k + 1] = given[k] + take
-        each = given[-1]
-        full = int((left[each > 0] // each[each > 0]).min())
-        parts = np.diff(given, axis=0)
-        offsets = np.cumsum(parts, axis=1) - parts
-        starts = (np.array(tokens, np.int64) - left).tolist()
-        phases.append(Phase(sequence, starts, each.tolist(), given.T.tolist(), offsets.T.tolist()))
-        left = left - full * each
-        sequence += full * CYCLE
-    return phases
-
-
-def pieces(phases: list[Phase], queue: int, at: int, count: int) -> Iterator[tuple[int, int, int]]:
-    """(sequence, offset, length) of each piece of ``count`` tokens from place ``at`` of a queue."""
-    firsts = [phase.starts[queue] for phase in phases]
-    end = at + count
-    while at < end:
-        phase = phases[bisect_right(firsts, at) - 1]
-        cycle, place = divmod(at - phase.starts[queue], phase.each[queue])
-        cuts = phase.cuts[queue]
-        k = bisect_right(cuts, place) - 1
-        length = min(end - at, cuts[k + 1] - place)
-        yield phase.sequence + cycle * CYCLE + k, phase.offsets[queue][k] + place - cuts[k], length
-        at += length
+class Stretch(NamedTuple):
+    """What a queue gives to a run of sequences; all queues in it end together."""
+
+    start: int  # the queue's tokens before
+    tokens: int
+    first: int  # the first sequence
+    sequences: int
+    offset: int  # tokens that each sequence gets from the queues before, apart from those dealt singly
+    dealt: int  # tokens dealt singly by the queues before
+
+
+STRETCH_SCHEMA = "start long, tokens long, first long, sequences long, offset long, dealt long"
+
+
+def _floor_sum(n: int, m: int, a: int, b: int) -> int:
+    """The sum of (a * i + b) // m for i below n."""
+    total = 0
+    while n:
+        total += n * (n - 1) // 2 * (a // m) + n * (b // m)
+        a, b = a % m, b % m
+        last = a * n + b
+        n, b, m, a = last // m, last % m, a, m
+        if not m:
+            break
+    return total
+
+
+def _stride(sequences: int) -> int:
+    """A step that visits all sequences once, far from its last few visits each time."""
+    step = int(sequences * 0.618)
+    while gcd(step, sequences) != 1:
+        step += 1
+    return step
+
+
+def _dealt_before(sequence: int, count: int, sequences: int, step: int) -> int:
+    """How many of the first ``count`` single tokens go to sequences before ``sequence``; number i goes to i * step."""
+    return _floor_sum(count, sequences, step, sequences) - _floor_sum(count, sequences, step, sequences - sequence)
+
+
+def cuts(stretch: Stretch, at: int, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(sequences, offsets, lengths) of the pieces of ``count`` tokens from place ``at`` of a stretch."""
+    sequences, (each, extra) = stretch.sequences, divmod(stretch.tokens, stretch.sequences)
+    step = _stride(sequences)
+    back = pow(step, -1, sequences)
+
+    def before(sequence: int) -> int:
+        """The queue's tokens in earlier sequences of the stretch."""
+        single = _dealt_before(sequence, stretch.dealt + extra, sequences, step) - _dealt_before(sequence, stretch.dealt, sequences, step)
+        return sequence * each + single
+
+    def holder(place: int) -> int:
+        """The sequence that holds a place: the last one with no more tokens before it."""
+        low = high = place * sequences // stretch.tokens
+        width = 1
+        while low > 0 and before(low) > place:
+            low, width = max(0, low - width), 2 * width
+        width = 1
+        while high < sequences and before(high) <= place:
+            high, width = min(sequences, high + width), 2 * width
+        while high - low > 1:
+            middle = (low + high) // 2
+            low, high = (middle, high) if before(middle) <= place else (low, middle)
+        return low
+
+    low, high = holder(at), holder(at + count - 1)
+    if each or high - low <= extra:
+        found = np.arange(low, high + 1)
+    else:
+        # Few tokens over many sequences: look at the tokens instead.
+        found = np.sort((stretch.dealt % sequences * step + np.arange(extra) * step) % sequences)
+        found = found[(found >= low) & (found <= high)]
+    # The number of the first single token that goes to each sequence; others follow after every round.
+    turn = (low * back % sequences + (found - low) * back) % sequences
+    others = np.maximum(0, -((turn - stretch.dealt) // sequences))
+    own = np.maximum(0, -((turn - stretch.dealt - extra) // sequences)) - others
+    sizes, offsets = each + own, stretch.offset + others
+    found, offsets, sizes = found[sizes > 0], offsets[sizes > 0], sizes[sizes > 0]
+    skipped = at - before(low)
+    offsets[0] += skipped
+    sizes[0] -= skipped
+    sizes[-1] -= sizes.sum() - count
+    return stretch.first + found, offsets, sizes
+
+
+def weighted_amounts(tokens: list[int], weights: list[float], length: int) -> Iterator[tuple[int, np.ndarray]]:
+    """(sequences, tokens of each queue) for each run of sequences, until what is left fills none.
+
+    A run ends when a queue can't give its share any more; the others then share the room.
+    """
+    left, weights = np.array(tokens, np.int64), np.array(weights, float)
+    while left.sum() >= length:
+        share = np.where(left > 0, weights, 0.0)
+        share /= share.sum()
+        able = left > 0
+        runs = max(1, int((left[able] / (share[able] * length)).min()))
+        room = runs * length
+        given = np.minimum(left, np.floor(share * room).astype(np.int64))
+        while gap := room - int(given.sum()):
+            able = np.flatnonzero(given < left)
+            wanted = np.floor(gap * share[able] / share[able].sum()).astype(np.int64)
+            if not wanted.any():
+                wanted[np.argsort(-share[able], kind="stable")[:gap]] = 1
+            given[able] = np.minimum(left[able], given[able] + wanted)
+        yield runs, given
+        left -= given
+
+
+def _stretches(queues: DataFrame, first: int, sequences: Column, start: Column, tokens: Column) -> DataFrame:
+    """A row per queue for a run of sequences in which all give ``tokens`` of theirs."""
+    before = Window.orderBy("source").rowsBetween(Window.unboundedPreceding, -1)
+    each, extra = F.floor(tokens / sequences), tokens % sequences
+    return queues.where(sequences > 0).select(
+        "source", start.alias("start"), tokens.alias("tokens"), F.lit(first).alias("first"), sequences.alias("sequences"),
+        F.coalesce(F.sum(each).over(before), F.lit(0)).alias("offset"), F.coalesce(F.sum(extra).over(before), F.lit(0)).alias("dealt"),
+    )
+
+
+def schedule(totals: DataFrame, length: int, weights: dict[str, float] | None = None) -> DataFrame:
+    """Rows (source, stretches) that place every token of queues given as rows (source, tokens)."""
+    spark, first, rows = totals.sparkSession, 0, []
+    named = {name: weight for name, weight in (weights or {}).items() if weight > 0}
+    held = dict(totals.where(F.col("source").isin(list(named))).collect()) if named else {}
+    given = dict.fromkeys(held, 0)
+    for sequences, amounts in weighted_amounts(list(held.values()), [named[name] for name in held], length):
+        offset = dealt = 0
+        for name, tokens in zip(held, amounts.tolist()):
+            if tokens:
+                rows.append((name, given[name], tokens, first, sequences, offset, dealt))
+                given[name] += tokens
+                offset, dealt = offset + tokens // sequences, dealt + tokens % sequences
+        first += sequences
+    # All other queues, and what is left of these, come after and end together; what does not fill a sequence goes to a last one.
+    used = F.coalesce(F.create_map(*[F.lit(x) for pair in given.items() for x in pair])[F.col("source")], F.lit(0)) if given else F.lit(0)
+    rest = totals.select("source", (F.col("tokens") - used).alias("tokens"), used.cast("long").alias("used"))
+    total = rest.agg(F.sum("tokens")).first()[0] or 0
+    full, over = divmod(total, length)
+    upto = F.sum("tokens").over(Window.orderBy("source"))
+    last = F.expr(f"upto * {over} div {max(total, 1)} - (upto - tokens) * {over} div {max(total, 1)}")
+    queues = rest.withColumn("upto", upto).select("source", "tokens", "used", last.alias("last"))
+    most = F.col("tokens") - F.col("last")
+    stretches = _stretches(queues, first, F.lit(full), F.col("used"), most).union(
+        _stretches(queues, first + full, F.lit(1), F.col("used") + most, F.col("last"))
+    ).union(spark.createDataFrame(rows, f"source string, {STRETCH_SCHEMA}"))
+    stretch = F.struct(*Stretch._fields)
+    return stretches.where("tokens > 0").groupBy("source").agg(F.sort_array(F.collect_list(stretch)).alias("stretches"))
 
 
 def pack(
@@ -103,66 +186,62 @@ def pack(
     Columns: doc_id, start (the document's ids before it), length, ids (unsigned
     32-bit little-endian), doc_tokens, sequence_id, offset. Every document ends
     with id 1; null and empty texts hold only that. ``weights`` gives sources
-    their target shares; without it each has its share of all tokens, so that
+    their target shares, and sources without one come after them; without it each has its share of all tokens, so that
     all queues end together. A null source is a source of its own. Rows without
     a doc_id and repeated rows are packed like others; other columns are not
     read. ``ranks_file`` must exist at the same path on every executor.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), F.coalesce("text", F.lit("")).alias("text"))
-    largest = texts.groupBy("source").agg(F.sum(F.octet_length("text") + 1).alias("size")).orderBy(
-        F.desc("size"), "source").limit(QUEUES - 1)
-    names = [row["source"] for row in largest.collect()]
-    queue_of = {name: queue for queue, name in enumerate(names)}
 
     def tokenize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         vocabulary = encoding(ranks_file)
         kind = id_type(vocabulary)
-        task, reached = TaskContext.get().partitionId(), [0] * QUEUES
+        task, reached = TaskContext.get().partitionId(), {}
         for batch in batches:
             rows = []
             for doc_id, source, text in batch.itertuples(index=False):
-                queue = queue_of.get(None if pd.isna(source) else source, QUEUES - 1)
-                ids = vocabulary.encode_ordinary(text) + [END_ID]
-                count = len(ids)
-                rows.append((doc_id, task, queue, reached[queue], count, np.array(ids, kind).tobytes()))
-                reached[queue] += count
-            yield pd.DataFrame(rows, columns=["doc_id", "task", "queue", "at", "count", "ids"]).astype({"doc_id": "Int64"})
+                source = None if pd.isna(source) else source
+                ids = encode(vocabulary, text) + [END_ID]
+                at = reached.get(source, 0)
+                rows.append((doc_id, task, source, at, len(ids), np.array(ids, kind).tobytes()))
+                reached[source] = at + len(ids)
+            yield pd.DataFrame(rows, columns=["doc_id", "task", "source", "at", "count", "ids"]).astype({"doc_id": "Int64"})
 
     stored = materialize(
         texts.select("doc_id", "source", "text").mapInPandas(
-            tokenize, "doc_id long, task int, queue int, at long, count long, ids binary"
+            tokenize, "doc_id long, task int, source string, at long, count long, ids binary"
         )
     )
-    sizes = stored.groupBy("queue", "task").agg(F.sum("count").alias("count"))
-    before = F.sum("count").over(Window.partitionBy("queue").orderBy("task")) - F.col("count")
-    starts = materialize(sizes.select("queue", "task", "count", before.alias("before")))
-    tokens = [0] * QUEUES
-    for queue, count in starts.groupBy("queue").agg(F.sum("count")).collect():
-        tokens[queue] = count
-    shares = tokens if weights is None else [weights.get(name, 0.0) for name in names] + [0.0] * (QUEUES - len(names))
-    phases = schedule(tokens, shares, length)
+    sizes = materialize(stored.groupBy("source", "task").agg(F.sum("count").alias("count")))
+    before = F.sum("count").over(Window.partitionBy("source").orderBy("task")) - F.col("count")
+    plan = schedule(sizes.groupBy("source").agg(F.sum("count").alias("tokens")), length, weights)
+    starts = sizes.select("source", "task", before.alias("before")).join(
+        plan.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source"))
+    ).select("_source", F.col("task").alias("_task"), "before", "stretches")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         kind = id_type(encoding(ranks_file))
         columns = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
         for batch in batches:
             rows, held = [], 0
-            for doc_id, queue, at, count, ids in batch.itertuples(index=False):
+            for doc_id, at, count, ids, stretches in batch.itertuples(index=False):
                 ids, start = np.frombuffer(ids, kind).astype("<u4"), 0
-                for sequence, offset, size in pieces(phases, queue, at, count):
-                    rows.append((doc_id, start, size, ids[start : start + size].tobytes(), count, sequence, offset))
-                    start += size
+                for stretch in (Stretch(**fields) for fields in stretches):
+                    place = at + start - stretch.start
+                    if start < count and place < stretch.tokens:
+                        for sequence, offset, size in zip(*map(np.ndarray.tolist, cuts(stretch, place, min(count - start, stretch.tokens - place)))):
+                            rows.append((doc_id, start, size, ids[start : start + size].tobytes(), count, sequence, offset))
+                            start += size
                 held += count
                 if held >= IDS_AT_ONCE:
                     yield pd.DataFrame(rows, columns=columns).astype({"doc_id": "Int64"})
                     rows, held = [], 0
             yield pd.DataFrame(rows, columns=columns).astype({"doc_id": "Int64"})
 
-    small = starts.count() <= STARTS_BROADCAST_ROWS
-    starts = starts.select("queue", "task", "before")
+    same = F.col("source").eqNullSafe(F.col("_source")) & (F.col("task") == F.col("_task"))
     return (
-        stored.join(F.broadcast(starts) if small else starts, ["queue", "task"])
-        .select("doc_id", "queue", (F.col("at") + F.col("before")).alias("at"), "count", "ids")
+        stored.join(per_document(materialize(starts)), same)
+        .select("doc_id", (F.col("at") + F.col("before")).alias("at"), "count", "ids", "stretches")
         .mapInPandas(cut, "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
     )
 

@@ -19,7 +19,7 @@ from ratelake.llm.licenses import bands_for, find_licenses
 from ratelake.llm.line_dedup import drop_repeated_lines
 from ratelake.llm.mixing import mix_sources
 from ratelake.llm.near_duplicates import drop_near_duplicates, linked_values, near_duplicates
-from ratelake.llm.packing import pack, schedule
+from ratelake.llm.packing import pack
 from ratelake.llm.quality_model import classify_quality, isotonic, keep_good_quality
 from ratelake.llm.quality_rules import apply_quality_rules
 from ratelake.llm.secrets import find_secrets
@@ -39,7 +39,7 @@ def rows():
     rng = random.Random(7)
     texts = ["\n".join(_prose(rng, rng.randint(5, 14)) for _ in range(rng.randint(1, 12))) for _ in range(60)]
     texts += [texts[3], texts[3], texts[5].replace("alpha", "omega", 1), texts[8] + " " + texts[9]]
-    texts += ["", " \n\t", None, "Ünïcode wörds stay whole\x1cas they are", "one", "same line\n" * 40, texts[11] * 30]
+    texts += ["", " \n\t", None, "Ünïcode wörds stay whole\x1cas they are", "one", "same line\n" * 40, texts[11] * 30, "An end<|endoftext|> mark <|endoftext|>"]
     out = [(i, text, ["en", "de", None][i % 3], f"s{i % 4}") for i, text in enumerate(texts)]
     out += [(None, texts[0], "en", None), (5, texts[5], "de", "s1")]
     return [(*x, 0, 1, "x", 2, "clash") for x in out]
@@ -236,7 +236,6 @@ def test_packing_is_an_exact_round_trip(docs, rows):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     pieces = pack(docs.where("doc_id is not null").dropDuplicates(["doc_id"]), RANKS, length=64).collect()
     texts = {r[0]: r[1] for r in rows if r[0] is not None}
     joined = {i: b"".join(p["ids"] for p in sorted((p for p in pieces if p["doc_id"] == i), key=lambda p: p["start"])) for i in texts}
@@ -250,13 +249,6 @@ def test_packing_is_an_exact_round_trip(docs, rows):
     assert [n for s, n in sorted(sizes.items())][:-1] == [64] * (len(sizes) - 1)
 
 
-def test_schedule_keeps_target_shares():
-    phases = schedule([50_000, 30_000, 400], [1.0, 1.0, 2.0], 100)
-    assert phases[0].each[2] == 400 or phases[0].each[2] == 64 * 50
-    parts = np.diff(np.array(phases[0].cuts), axis=1)
-    assert (parts.sum(0) == 100).all() and (parts >= 0).all()
-
-
 def test_mixing_gives_shortages_to_siblings_first(spark):
     rows = [(i, "x" * 40, domain, lang, "s") for i, (domain, lang) in enumerate(
         [("web", "en")] * 100 + [("web", "de")] * 10 + [("books", "en")] * 400 + [(None, "en")] * 90)]
