@@ -29,11 +29,11 @@ def _step(seed: int, epoch: str) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), F.col(epoch).cast("int"), F.col("doc_id").cast("long")), F.lit(STEPS))
 
 
-def _weight(weights: dict[str, float]) -> Column:
-    """The weight of the last name in ``leaf``; names that are not listed weigh 1."""
+def _weight(weights: dict[str, float], depth: int) -> Column:
+    """The weight of the name that ``leaf`` has at a level (from 1); names that are not listed weigh 1."""
     weight = F.lit(1.0)
     for name, value in weights.items():
-        weight = F.when(F.element_at("leaf", -1) == name, float(value)).otherwise(weight)
+        weight = F.when(F.element_at("leaf", depth) == name, float(value)).otherwise(weight)
     return weight
 
 
@@ -42,14 +42,16 @@ def leaf_budgets(supply: DataFrame, budget: float, weights: list[dict[str, float
 
     Siblings share by water-filling: in order of supply per weight, the full
     ones leave the rest at an equal level per weight, which is the highest
-    level that any of them sees.
+    level that any of them sees. What a node can use is what its leaves of
+    positive weight can.
     """
     given = None
+    wanted = F.greatest(*[F.when(_weight(level, depth) > 0, 0).otherwise(1) for depth, level in enumerate(weights, start=1)], F.lit(0)) == 0
+    supply = supply.withColumn("most", F.when(wanted, F.col("supply").cast("double") * max_epochs).otherwise(0.0))
     for depth, level in enumerate(weights, start=1):
-        nodes = supply.groupBy(F.slice("leaf", 1, depth).alias("leaf")).agg(F.sum("supply").alias("supply"))
+        nodes = supply.groupBy(F.slice("leaf", 1, depth).alias("leaf")).agg(F.sum("supply").alias("supply"), F.sum("most").alias("most"))
         nodes = nodes.select(
-            "leaf", "supply", F.slice("leaf", 1, depth - 1).alias("parent"), _weight(level).alias("weight"),
-            (F.col("supply") * max_epochs).cast("double").alias("most"),
+            "leaf", "supply", F.slice("leaf", 1, depth - 1).alias("parent"), _weight(level, depth).alias("weight"), "most"
         )
         if given is None:
             nodes = nodes.withColumn("shared", F.lit(float(budget)))
@@ -85,7 +87,7 @@ def mix_sources(
     max_epochs: int = 4,
     seed: int = 42,
 ) -> DataFrame:
-    """The chosen documents with all their columns and ``mix_epoch``, the pass (from 0) that a copy belongs to.
+    """The chosen documents with all their columns and (in place of one of that name) ``mix_epoch``, the pass (from 0) that a copy belongs to.
 
     The budget is ``budget_share`` of all tokens; without it, the mix is as large
     as it must be to hold every document of a leaf with weight. ``weights`` gives, per level,
@@ -131,7 +133,7 @@ def mix_sources(
     more = (_step(seed, "_mix.passes") <= F.col("_mix.last_step")).cast("int")
     copies = F.col("_mix.passes") + F.coalesce(more, F.lit(0))
     return chosen.withColumn("_mix_copies", copies).where("_mix_copies > 0").select(
-        *[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(0), F.col("_mix_copies") - 1)).alias("mix_epoch")
+        *[docs[c] for c in docs.columns if c != "mix_epoch"], F.explode(F.sequence(F.lit(0), F.col("_mix_copies") - 1)).alias("mix_epoch")
     )
 
 
