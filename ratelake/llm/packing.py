@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import cache, lru_cache
 from math import gcd
 from typing import NamedTuple
 
@@ -57,61 +58,81 @@ def _floor_sum(n: int, m: int, a: int, b: int) -> int:
     return total
 
 
-def _stride(sequences: int) -> int:
-    """A step that visits all sequences once, far from its last few visits each time."""
+@cache
+def _stride(sequences: int) -> tuple[int, int]:
+    """A step that visits all sequences once, far from its last few visits each time, and its inverse."""
     step = int(sequences * 0.618)
     while gcd(step, sequences) != 1:
         step += 1
-    return step
+    return step, pow(step, -1, sequences)
 
 
-def _dealt_before(sequence: int, count: int, sequences: int, step: int) -> int:
-    """How many of the first ``count`` single tokens go to sequences before ``sequence``; number i goes to i * step."""
-    return _floor_sum(count, sequences, step, sequences) - _floor_sum(count, sequences, step, sequences - sequence)
+def _dealt_before(sequence: int, count: int, sequences: int) -> int:
+    """How many of the first ``count`` single tokens go to sequences before ``sequence``; number i goes to i steps."""
+    step, _ = _stride(sequences)
+    return _steps_summed(count, sequences) - _floor_sum(count, sequences, step, sequences - sequence)
 
 
-def cuts(stretch: Stretch, at: int, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(sequences, offsets, lengths) of the pieces of ``count`` tokens from place ``at`` of a stretch."""
+@lru_cache(10_000)
+def _steps_summed(count: int, sequences: int) -> int:
+    return _floor_sum(count, sequences, _stride(sequences)[0], sequences)
+
+
+def _holder(stretch: Stretch, place: int) -> tuple[int, int]:
+    """The sequence that holds a place of a stretch, and the queue's tokens in earlier ones."""
     sequences, (each, extra) = stretch.sequences, divmod(stretch.tokens, stretch.sequences)
-    step = _stride(sequences)
-    back = pow(step, -1, sequences)
 
     def before(sequence: int) -> int:
-        """The queue's tokens in earlier sequences of the stretch."""
-        single = _dealt_before(sequence, stretch.dealt + extra, sequences, step) - _dealt_before(sequence, stretch.dealt, sequences, step)
+        if not extra:
+            return sequence * each
+        single = _dealt_before(sequence, stretch.dealt + extra, sequences) - _dealt_before(sequence, stretch.dealt, sequences)
         return sequence * each + single
 
-    def holder(place: int) -> int:
-        """The sequence that holds a place: the last one with no more tokens before it."""
-        low = high = place * sequences // stretch.tokens
-        width = 1
-        while low > 0 and before(low) > place:
-            low, width = max(0, low - width), 2 * width
-        width = 1
-        while high < sequences and before(high) <= place:
-            high, width = min(sequences, high + width), 2 * width
-        while high - low > 1:
-            middle = (low + high) // 2
-            low, high = (middle, high) if before(middle) <= place else (low, middle)
-        return low
-
-    low, high = holder(at), holder(at + count - 1)
-    if each or high - low <= extra:
-        found = np.arange(low, high + 1)
-    else:
-        # Few tokens over many sequences: look at the tokens instead.
-        found = np.sort((stretch.dealt % sequences * step + np.arange(extra) * step) % sequences)
-        found = found[(found >= low) & (found <= high)]
-    # The number of the first single token that goes to each sequence; others follow after every round.
-    turn = (low * back % sequences + (found - low) * back) % sequences
-    others = np.maximum(0, -((turn - stretch.dealt) // sequences))
-    own = np.maximum(0, -((turn - stretch.dealt - extra) // sequences)) - others
-    sizes, offsets = each + own, stretch.offset + others
-    found, offsets, sizes = found[sizes > 0], offsets[sizes > 0], sizes[sizes > 0]
-    skipped = at - before(low)
-    offsets[0] += skipped
-    sizes[0] -= skipped
-    sizes[-1] -= sizes.sum() - count
+    # Single tokens are spread so evenly that the place almost tells the sequence.
+    low, width = place * sequences // stretch.tokens, 1
+    while (held := before(low)) > place:
+        low, width = max(0, low - width), 2 * width
+    high, width = low + 1, 1
+    while high < sequences and (above := before(high)) <= place:
+        low, held, high, width = high, above, min(sequences, high + width), 2 * width
+    while high - low > 1:
+        middle = (low + high) // 2
+        if (found := before(middle)) <= place:
+            low, held = middle, found
+        else:
+            high = middle
+    return low, held
+
+
+def cuts(stretch: Stretch, at: int, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(sequences, offsets, lengths) of the pieces of ``count`` tokens from place ``at`` of a stretch."""
+    sequences, (each, extra) = stretch.sequences, divmod(stretch.tokens, stretch.sequences)
+    step, back = _stride(sequences)
+    low, held = _holder(stretch, at)
+    wanted = count + at - held
+    span = wanted * sequences // stretch.tokens + 2
+    while True:
+        if each or span <= extra:
+            found = np.arange(low, min(low + span, sequences))
+        else:
+            # Few tokens over many sequences: look at the tokens instead.
+            found = np.sort((stretch.dealt % sequences * step + np.arange(extra) * step) % sequences)
+            found = found[found >= low][:wanted]
+        # The number of the first single token that goes to each sequence; others follow after every round.
+        turn = (low * back % sequences + (found - low) * back) % sequences
+        others = np.maximum(0, -((turn - stretch.dealt) // sequences))
+        sizes = each - others + np.maximum(0, -((turn - stretch.dealt - extra) // sequences))
+        upto = np.cumsum(sizes)
+        if upto[-1] >= wanted:
+            break
+        span *= 2
+    last = int(np.searchsorted(upto, wanted)) + 1
+    found, offsets, sizes = found[:last], stretch.offset + others[:last], sizes[:last]
+    sizes[-1] -= upto[last - 1] - wanted
+    offsets[0] += at - held
+    sizes[0] -= at - held
+    if not each:
+        found, offsets, sizes = found[sizes > 0], offsets[sizes > 0], sizes[sizes > 0]
     return stretch.first + found, offsets, sizes
 
 
