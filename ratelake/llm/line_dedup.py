@@ -28,7 +28,7 @@ WORD, BLANK = rf"[^.!?\\n{SPACE}]", f"[{SPACE}]"
 SENTENCE_END = rf"{WORD}*+{BLANK}*+(?:[.!?\\n][.!?\\n{SPACE}]*+|\\z)"
 LINES = (
     f"regexp_extract_all(text, '(?!\\\\z){BLANK}*+(?:(?:{WORD}++{BLANK}++){{0,{SPAN - 1}}}?"
-    f"(?:(?:{WORD}{{4}}|{WORD}{{7}}){BLANK}++|{SENTENCE_END})|{WORD}++{BLANK}++)', 0)"
+    f"(?:{WORD}{{4}}(?:{WORD}{{3}})?+{BLANK}++|{SENTENCE_END})|{WORD}++{BLANK}++)', 0)"
 )
 # Stretches shorter than this, such as initials, may repeat by chance and stay.
 LEAST_CHARS = 50
@@ -86,14 +86,15 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
         texts.sample(SAMPLE, 1).select(F.explode("runs").alias("run")).groupBy("run").count()
         .where("count > 1").orderBy(F.desc("count"), "run").limit(FREQUENT).select("run")
     ))
-    turn = F.row_number().over(Window.partitionBy("run").orderBy("doc", "row", "place"))
-    rare = windows.join(frequent, "run", "left_anti").withColumn("turn", turn).where("turn > 1")
-
-    common = windows.join(frequent, "run").withColumn("at", F.struct("doc", "row", "place"))
-    first = common.groupBy("run").agg(F.min("at").alias("first"))
-    later = common.join(F.broadcast(first), "run").where("at > first")
-
-    gone = rare.select("row", "place").union(later.select("row", "place")).groupBy("row").agg(F.sort_array(F.collect_list("place")).alias("gone"))
+    at = F.struct("doc", "row", "place")
+    first = F.broadcast(materialize(windows.join(frequent, "run").groupBy("run").agg(F.min(at).alias("first"))))
+    # Frequent windows know by their first occurrence whether they go, so they need not meet; all others do.
+    known = windows.join(first, "run", "left").select("*", (at > F.col("first")).alias("late")).drop("first")
+    meeting = Window.partitionBy("late", F.when(F.isnull("late"), F.col("run")).otherwise(F.col("row")))
+    turn = F.row_number().over(meeting.orderBy("doc", "row", "place"))
+    later = known.withColumn("turn", turn).where(F.coalesce("late", F.col("turn") > 1))
+
+    gone = later.groupBy("row").agg(F.sort_array(F.collect_list("place")).alias("gone"))
     # Rows that repeat a whole row take its stretches, so that such rows stay alike.
     rows = texts.groupBy("doc", "copy").agg(F.min("row").alias("row"))
     return rows.join(gone, "row").select("doc", "copy", F.expr(STRETCHES).alias("gone"))
