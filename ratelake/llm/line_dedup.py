@@ -90,7 +90,8 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
     first = F.broadcast(materialize(windows.join(frequent, "run").groupBy("run").agg(F.min(at).alias("first"))))
     # Frequent windows know by their first occurrence whether they go, so they need not meet; all others do.
     known = windows.join(first, "run", "left").select("*", (at > F.col("first")).alias("late")).drop("first")
-    meeting = Window.partitionBy("late", F.when(F.isnull("late"), F.col("run")).otherwise(F.col("row")))
+    # The number comes first, as it sorts rows fastest.
+    meeting = Window.partitionBy(F.when(F.isnull("late"), F.col("run")).otherwise(F.col("row")), "late")
     turn = F.row_number().over(meeting.orderBy("doc", "row", "place"))
     later = known.withColumn("turn", turn).where(F.coalesce("late", F.col("turn") > 1))
 
