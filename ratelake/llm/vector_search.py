@@ -1,12 +1,15 @@
 """Exact top-k search by inner product over sorted lists, without random access.
 
 Every vector component has a list of all rows, sorted by their value there. A
-query reads each list from the end that scores highest for it. After a stretch
-of reading, a row has a lower and an upper bound on its score: what it has
-shown so far, and for the lists where it has not come up, the worst value of
-the list or the last value read. When few rows outside the best k can still
-qualify, reading stops and those rows get their final scores. At the end of the
-lists both bounds are the score, so the answer is exact in any case.
+query reads its lists in stretches, each from the end that scores highest for
+it. A row's score so far is what the entries read have shown. For the lists
+where the row has not come up, its lower bound takes the list's worst value and
+its upper bound the last value read. Rows whose upper bound is below the k-th
+best lower bound are out. Reading goes on for the others alone and stops when
+both bounds of each are equal: that is its score. No row is ever looked up.
+
+Lists with few high values stop early. Where values are spread evenly, the
+scores of the last rows in question show only near the end of the lists.
 
 Rows and queries are split into blocks of bounded size; every block of rows
 answers every block of queries, and the best k of each are merged.
@@ -14,8 +17,6 @@ answers every block of queries, and the best k of each are merged.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -25,37 +26,58 @@ from ratelake.session import materialize
 
 BLOCK_ROWS = 8_192
 BLOCK_QUERIES = 8_192
-# Queries that read their lists together, which bounds the table of bounds.
-QUERIES_AT_ONCE = 256
-# How far the lists are read between two looks at the bounds.
-DEPTHS = (0.8, 0.95, 1.0)
-# Rows still in question per query at which reading stops.
-FEW = 256
-
-
-def best_rows(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(query place, row places, scores) with every row that can be among the k best of a query, its own id aside."""
-    lists = np.sort(vectors, axis=0)
-    low, high = lists[0], lists[-1]
-    up, down = np.maximum(queries, 0), np.minimum(queries, 0)
-    own = ids[None, :] == query_ids[:, None]
-    waiting = np.arange(len(queries))
-    for depth in DEPTHS:
-        last = min(len(lists) - 1, int(depth * len(lists)))
-        from_top, from_bottom = lists[len(lists) - 1 - last], lists[last]
-        a, b = up[waiting], down[waiting]
-        upper = a @ np.maximum(vectors, from_top).T + b @ np.minimum(vectors, from_bottom).T
-        lower = a @ np.where(vectors >= from_top, vectors, low).T + b @ np.where(vectors <= from_bottom, vectors, high).T
-        lower[own[waiting]] = -np.inf
-        bar = np.partition(lower, -k, axis=1)[:, -k] if k < len(ids) else np.full(len(waiting), -np.inf)
-        open_ = (upper >= bar[:, None]) & ~own[waiting]
-        done = (open_.sum(1) <= FEW) | (last == len(lists) - 1)
-        for place, rows in zip(waiting[done], open_[done], strict=True):
-            rows = np.flatnonzero(rows)
-            yield place, rows, vectors[rows] @ queries[place]
-        waiting = waiting[~done]
-        if not len(waiting):
-            return
+# The first stretch read of every list, and the longest, as parts of its length.
+FIRST_STRETCH, LONGEST_STRETCH = 1 / 64, 1 / 8
+
+
+def sorted_lists(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per component, the places of all rows by rising value there, and those values."""
+    columns = np.ascontiguousarray(vectors.T)
+    places = np.argsort(columns, axis=1, kind="stable")
+    return places, np.take_along_axis(columns, places, axis=1)
+
+
+def best_rows(places: np.ndarray, values: np.ndarray, query: np.ndarray, others: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """(row places, scores, entries read): every row that can be among the k best of ``query``.
+
+    ``others`` tells the rows that take part. Ties for the last place all come back.
+    """
+    size = places.shape[1]
+    # Components that are zero in the query add nothing, so their lists stay unread.
+    rising, falling = np.flatnonzero(query < 0), np.flatnonzero(query > 0)
+    weights = np.concatenate([query[rising], query[falling]])
+    worst = weights * np.concatenate([values[rising, -1], values[falling, 0]])
+    low = np.full(size, worst.sum(), dtype=values.dtype)
+    hidden = np.ones((len(weights), size), dtype=bool)
+    in_question, rows = others, np.flatnonzero(others)
+    if not len(weights):
+        return rows, low[rows], 0
+    longest = max(1, int(size * LONGEST_STRETCH))
+    start, length = 0, max(1, int(size * FIRST_STRETCH))
+    while True:
+        end = min(size, start + length)
+        came_up = np.concatenate([places[rising, start:end], places[falling, size - end : size - start]])
+        gains = np.concatenate([values[rising, start:end], values[falling, size - end : size - start]])
+        gains = gains * weights[:, None] - worst[:, None]
+        lists = np.arange(len(weights))[:, None]
+        if len(rows) < size / 8:
+            lists, at = np.nonzero(in_question[came_up])
+            came_up, gains = came_up[lists, at], gains[lists, at]
+        hidden[lists, came_up] = False
+        np.add.at(low, came_up.ravel(), gains.ravel())
+        last_read = weights * np.concatenate([values[rising, end - 1], values[falling, size - end]])
+        lower = low[rows]
+        bar = np.partition(lower, -k)[-k] if len(rows) > k else lower.min(initial=0)
+        # While a row that came up nowhere could still qualify, hardly any other is out.
+        if end == size or last_read.sum() < bar or len(rows) <= k or (last_read == worst).all():
+            upper = lower + (last_read - worst) @ hidden[:, rows].astype(values.dtype)
+            can_qualify = upper >= bar
+            rows, lower, upper = rows[can_qualify], lower[can_qualify], upper[can_qualify]
+            in_question = np.zeros(size, dtype=bool)
+            in_question[rows] = True
+            if (lower == upper).all():
+                return rows, lower, end * len(weights)
+        start, length = end, min(2 * length, longest)
 
 
 def top_k(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
@@ -86,11 +108,11 @@ def top_k(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
             # Sums below 2**53 are exact as floats; Python's integers take over beyond.
             kind = np.float64 if largest < 2**53 else object
             vectors, asked = vectors.astype(kind), asked.astype(kind)
-            for at in range(0, len(asked), QUERIES_AT_ONCE):
-                part = slice(at, at + QUERIES_AT_ONCE)
-                for place, near, scores in best_rows(vectors, ids, asked[part], query_ids[part], k):
-                    order = np.lexsort((ids[near], -scores))[:k]
-                    found.append(pd.DataFrame({"query_id": query_ids[at + place], "vec_id": ids[near][order], "score": scores[order].astype("int64")}))
+            places, values = sorted_lists(vectors)
+            for query_id, query in zip(query_ids, asked, strict=True):
+                near, scores, _ = best_rows(places, values, query, ids != query_id, k)
+                order = np.lexsort((ids[near], -scores))[:k]
+                found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[near][order], "score": scores[order].astype("int64")}))
         return pd.concat(found)
 
     blocks = ["length", "row_block", "query_block"]
