@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratelake.functions.json import arr, get, is_obj, number_text
+from ratelake.functions.json import arr, get, is_obj, number_text, with_parsed_object
 from ratelake.operators import flatten
 from ratelake.operators.headers import header_payers, plan_headers
 from ratelake.operators.joins import per_document
@@ -290,6 +290,37 @@ def provider_price_rank(sel: RateSelection) -> DataFrame:
     )
 
 
+def _terms_list(column: str) -> F.Column:
+    """The distinct non-empty texts of a list in byte order, joined by commas."""
+    return F.array_join(F.array_sort(F.array_distinct(F.filter(column, lambda x: x != ""))), ",")
+
+
+def conflicting_prices(sel: RateSelection) -> DataFrame:
+    """Services that one document prices differently for the same tax id on the same terms.
+
+    Terms and rates are made distinct per set of provider groups before they
+    meet its tax ids, so repeated items add nothing to the join.
+    """
+    terms = [
+        F.col("in_billing_code_type").alias("billing_code_type"),
+        F.col("in_billing_code").alias("billing_code"),
+        F.col("in_negotiation_arrangement").alias("arrangement"),
+        F.col("in_np_negotiated_type").alias("negotiated_type"),
+        F.col("in_np_billing_class").alias("billing_class"),
+        _terms_list("in_np_service_codes").alias("places"),
+        _terms_list("in_np_billing_code_modifiers").alias("modifiers"),
+    ]
+    offers = sel.priced.select("source_id", _set_id().alias("set_id"), *terms, F.col("in_np_negotiated_rate").alias("rate")).distinct()
+    names = offers.columns[2:-1]
+    tins = set_members(sel, F.struct("provider_tin_type", "provider_tin_value").alias("tin"))
+    return (
+        offers.join(tins, SET_KEY)
+        .groupBy("source_id", *names, "tin.provider_tin_type", "tin.provider_tin_value")
+        .agg(F.count_distinct("rate").alias("rates"), F.min("rate").alias("min_rate"), F.max("rate").alias("max_rate"))
+        .where("rates >= 2")
+    )
+
+
 def tin_price_rollup(sel: RateSelection) -> DataFrame:
     """Negotiated dollars by tax id and code, with subtotals per tax id and a grand total.
 
@@ -477,6 +508,64 @@ def dangling_provider_references(t: RateTables, sel: RateSelection) -> DataFrame
     )
 
 
+def reference_consistency(t: RateTables) -> DataFrame:
+    """Per document: rates with both provider forms, and group ids whose matching depends on how numbers are written.
+
+    Parsed lines hold numbers by value, so the written forms come from the
+    line's text: the raw ``provider_references`` of each rate, with quoted
+    texts blanked, is read as a list of texts. Every document of the item
+    lines has a row, with zeros where nothing counts.
+    """
+    items = with_parsed_object(t.network_lines.select("source_id", "line"), "line", "v").where("v is not null")
+    rates = (
+        items.select(
+            "source_id",
+            F.from_json("line", "negotiated_rates array<string>").getField("negotiated_rates").alias("raw"),
+            F.posexplode(F.expr(arr(get("v", "negotiated_rates")))).alias("at", "r"),
+        )
+        .where(F.expr(is_obj("r")))
+        .select(
+            "source_id",
+            F.expr(f"{get('r', 'provider_references')} is not null and {get('r', 'provider_groups')} is not null").alias("mixed"),
+            F.when(
+                F.expr(f"{arr(get('r', 'provider_references'))} is not null"),
+                F.from_json(F.expr("get(raw, at)"), "provider_references string").getField("provider_references"),
+            ).alias("refs"),
+        )
+    )
+    counts = rates.groupBy("source_id").agg(F.count(F.lit(1)).alias("rates"), F.count_if("mixed").alias("mixed_rates"))
+    unquoted = F.regexp_replace("refs", r'"(?:[^"\\]|\\.)*+"', '""')
+    written = (
+        rates.select("source_id", F.explode(F.array_distinct(F.from_json(unquoted, "array<string>"))).alias("form"))
+        .where("form rlike '^-?[0-9]'").distinct()
+    )
+    groups = with_parsed_object(t.provider_lines.select("source_id", "line"), "line", "v").where(
+        F.expr(f"{number_text(get('v', 'provider_group_id'))} is not null")
+    )
+    defined = groups.select(
+        "source_id", F.from_json("line", "provider_group_id string").getField("provider_group_id").alias("form")
+    ).distinct()
+    forms = (
+        written.withColumn("written", F.lit(1)).withColumn("defined", F.lit(0))
+        .unionByName(defined.withColumn("written", F.lit(0)).withColumn("defined", F.lit(1)))
+        .groupBy("source_id", "form").agg(F.max("written").alias("written"), F.max("defined").alias("defined"))
+        .withColumn("id", F.expr(number_text("try_parse_json(form)")))
+    )
+    ids = (
+        forms.groupBy("source_id", "id")
+        .agg(F.sum("written").alias("forms"), F.max("defined").alias("defined"), F.max(F.expr("written > defined")).alias("missed"))
+        .where("forms > 0")
+        .groupBy("source_id")
+        .agg(
+            F.count(F.lit(1)).alias("ids"),
+            F.count_if(F.col("forms") >= 2).alias("two_form_ids"),
+            F.count_if((F.col("defined") == 1) & F.col("missed")).alias("text_miss_ids"),
+        )
+    )
+    documents = t.network_lines.select("source_id").distinct()
+    return documents.join(counts, "source_id", "left").join(ids, "source_id", "left").na.fill(0)
+
+
 def duplicate_group_ids(provider_lines: DataFrame) -> DataFrame:
     """Group ids defined on more than one provider line of the same document.
 
@@ -578,3 +667,11 @@ def group_id_text_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def remote_location_groups_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return remote_location_groups(_load(spark, tables_dir)[1])
+
+
+def conflicting_prices_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return conflicting_prices(_load(spark, tables_dir)[1])
+
+
+def reference_consistency_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reference_consistency(RateTables.load(spark, tables_dir))

@@ -274,3 +274,20 @@ SELECT source_id, shard, line_no, provider_group_id,
 FROM valid_groups WHERE json_type(j, '$.location') IS NOT NULL
 """
 )
+
+CONFLICTING_PRICES_SQL = _with(
+    """
+SELECT x.source_id, x.billing_code_type, x.billing_code, p.in_negotiation_arrangement AS arrangement,
+       x.negotiated_type, x.billing_class,
+       array_to_string(list_sort(list_distinct(list_filter(p.in_np_service_codes, lambda c: c <> ''))), ',') AS places,
+       array_to_string(list_sort(list_distinct(list_filter(
+           coalesce(json_extract_string(r.p, '$.billing_code_modifier[*]'), []), lambda c: c <> ''))), ',') AS modifiers,
+       x.provider_tin_type, x.provider_tin_value,
+       count(DISTINCT x.negotiated_rate) AS rates, min(x.negotiated_rate) AS min_rate, max(x.negotiated_rate) AS max_rate
+FROM pbp x
+JOIN priced p USING (source_id, shard, line_no, rate_index, price_index)
+JOIN prices r USING (source_id, shard, line_no, rate_index, price_index)
+GROUP BY ALL
+HAVING count(DISTINCT x.negotiated_rate) >= 2
+"""
+)

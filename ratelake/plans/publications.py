@@ -21,10 +21,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratelake.functions.dates import publication_date
-from ratelake.operators.headers import plan_headers
+from ratelake.operators.headers import header_payers, plan_headers
 from ratelake.operators.joins import per_document
 from ratelake.operators.selection import RateSelection
-from ratelake.plans.providers import SET_KEY, set_prices, set_tins
+from ratelake.plans.providers import SET_KEY, set_npis, set_prices, set_tins
 from ratelake.session import materialize, staging_path, table_exists
 from ratelake.sources.tables import RateTables
 
@@ -308,6 +308,91 @@ def late_listings(headers: DataFrame, manifest: DataFrame, days: int = 31) -> Da
     )
 
 
+def dated_publications(headers: DataFrame) -> DataFrame:
+    """The publications with a readable date, once each, with their place in the plan's order as ``publication_no``."""
+    dated = publications(headers).where(F.col("published").isNotNull()).drop("seq").distinct()
+    order = Window.partitionBy(*PLAN).orderBy("published", "source_id")
+    return dated.withColumn("publication_no", F.row_number().over(order))
+
+
+def provider_price_history(pubs: DataFrame, points: DataFrame) -> DataFrame:
+    """Each plan's price points in every publication that has them, and their drift since the first one.
+
+    ``pubs`` are :func:`dated_publications`. The window runs over one point's
+    publications, a row a month, so no group grows with the prices.
+    """
+    first = F.first("rate").over(Window.partitionBy(*PLAN, *POINT).orderBy("publication_no"))
+    return (
+        points.join(per_document(pubs), "source_id")
+        .withColumn("first_rate", first)
+        .select(
+            *PLAN, *POINT, "publication_no", "published", "source_id", "rate",
+            F.when(F.col("first_rate") > 0, F.col("rate") / F.col("first_rate")).alias("drift"),
+        )
+    )
+
+
+def priced_networks(sel: RateSelection) -> DataFrame:
+    """Per document, its priced NPIs and the number of billing codes priced for each."""
+    codes = set_prices(sel).select(*SET_KEY, "billing_code").distinct()
+    return codes.join(set_npis(sel), SET_KEY).groupBy("source_id", "npi").agg(F.count_distinct("billing_code").alias("billing_codes"))
+
+
+def network_changes(pubs: DataFrame, networks: DataFrame) -> DataFrame:
+    """The NPIs that joined or left a plan's priced network between consecutive publications.
+
+    ``pubs`` are :func:`dated_publications`; a publication without priced
+    providers has an empty network, so all its predecessor's NPIs left.
+    """
+    pairs = per_document(_consecutive_pairs(pubs.withColumnRenamed("publication_no", "seq")))
+
+    def side(source: str, change: str) -> DataFrame:
+        return pairs.join(networks.withColumnRenamed("source_id", source), source).select(
+            *PLAN, "old_source_id", "new_source_id", "npi", F.lit(change).alias("change"), "billing_codes"
+        )
+
+    return (
+        side("old_source_id", "left")
+        .unionByName(side("new_source_id", "joined"))
+        .groupBy(*PLAN, "old_source_id", "new_source_id", "npi")
+        .agg(F.count(F.lit(1)).alias("networks"), F.max("change").alias("change"), F.max("billing_codes").alias("billing_codes"))
+        .where("networks = 1")
+        .drop("networks")
+    )
+
+
+def provider_payer_comparison(sel: RateSelection, headers: DataFrame, latest: DataFrame) -> DataFrame:
+    """Per NPI, code, price type and class: the payers with the lowest and the highest current rate.
+
+    ``latest`` names the documents that count. A payer's rate is its lowest
+    over all its plans. Groups that only one payer prices are left out.
+    """
+    payers = header_payers(headers).where("payer != ''").join(latest.select("source_id"), "source_id", "left_semi").distinct()
+    keys = ["billing_code", "negotiated_type", "billing_class"]
+    lowest = (
+        set_prices(sel).join(per_document(payers), "source_id")
+        .groupBy(*SET_KEY, "payer", *keys).agg(F.min("negotiated_rate").alias("rate"))
+    )
+    rates = lowest.join(set_npis(sel), SET_KEY).groupBy("npi", *keys, "payer").agg(F.min("rate").alias("rate"))
+    return (
+        rates.groupBy("npi", *keys)
+        .agg(
+            F.count(F.lit(1)).alias("payers"),
+            F.min(F.struct("rate", "payer")).alias("lowest"),
+            F.min(F.struct((-F.col("rate")).alias("below"), "payer")).alias("highest"),
+        )
+        .where("payers >= 2")
+        .select(
+            "npi", *keys, "payers",
+            F.col("lowest.payer").alias("lowest_payer"),
+            F.col("lowest.rate").alias("lowest_rate"),
+            F.col("highest.payer").alias("highest_payer"),
+            (-F.col("highest.below")).alias("highest_rate"),
+        )
+        .withColumn("ratio", F.when(F.col("lowest_rate") > 0, F.col("highest_rate") / F.col("lowest_rate")))
+    )
+
+
 # Entry points: (spark, tables folder) -> DataFrame -------------------------
 
 
@@ -343,3 +428,18 @@ def current_rates_upsert_query(spark: SparkSession, tables_dir: str) -> DataFram
 def late_listings_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     t, _, headers = _load(spark, tables_dir)
     return late_listings(headers, t.manifest)
+
+
+def provider_price_history_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, sel, headers = _load(spark, tables_dir)
+    return provider_price_history(dated_publications(headers), price_points(sel))
+
+
+def network_changes_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, sel, headers = _load(spark, tables_dir)
+    return network_changes(dated_publications(headers), priced_networks(sel))
+
+
+def provider_payer_comparison_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t, sel, headers = _load(spark, tables_dir)
+    return provider_payer_comparison(sel, headers, latest_publications(headers, t.manifest))

@@ -168,3 +168,63 @@ JOIN pubs s
  AND s.plan_id = f.plan_id AND s.seq = coalesce(b.b, 0) + 1
 """
 )
+
+_DATED = f"""
+, dated AS (
+    SELECT *, row_number() OVER (PARTITION BY {_PLAN} ORDER BY published, source_id) AS publication_no
+    FROM (SELECT DISTINCT {_PLAN}, source_id, published FROM pubs WHERE published IS NOT NULL)
+)
+"""
+
+PROVIDER_PRICE_HISTORY_SQL = _with_points(
+    f"""
+{_DATED.strip()}
+SELECT {_PLAN}, {_POINT}, CAST(publication_no AS INTEGER) AS publication_no, published, source_id, rate,
+       CASE WHEN earliest > 0 THEN rate / earliest END AS drift
+FROM (
+    SELECT d.*, x.* EXCLUDE (source_id),
+           first_value(x.rate) OVER (PARTITION BY {_PLAN}, {_POINT} ORDER BY publication_no) AS earliest
+    FROM dated d JOIN points x ON x.source_id = d.source_id
+)
+"""
+)
+
+NETWORK_CHANGES_SQL = _with_points(
+    f"""
+{_DATED.strip()},
+steps AS (
+    SELECT {_PLAN}, lag(source_id) OVER (PARTITION BY {_PLAN} ORDER BY publication_no) AS old_source_id, source_id AS new_source_id
+    FROM dated
+),
+networks AS (SELECT source_id, npi, count(DISTINCT billing_code) AS billing_codes FROM pbp GROUP BY ALL)
+SELECT s.*, n.npi, 'joined' AS change, n.billing_codes
+FROM steps s JOIN networks n ON n.source_id = s.new_source_id
+WHERE s.old_source_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM networks o WHERE o.source_id = s.old_source_id AND o.npi = n.npi)
+UNION ALL
+SELECT s.*, o.npi, 'left' AS change, o.billing_codes
+FROM steps s JOIN networks o ON o.source_id = s.old_source_id
+WHERE NOT EXISTS (SELECT 1 FROM networks n WHERE n.source_id = s.new_source_id AND n.npi = o.npi)
+"""
+)
+
+PROVIDER_PAYER_COMPARISON_SQL = _with_points(
+    f"""
+, current_documents AS (
+    SELECT source_id FROM pubs QUALIFY seq = max(seq) OVER (PARTITION BY {_PLAN})
+),
+payer_rates AS (
+    SELECT x.npi, x.billing_code, x.negotiated_type, x.billing_class, trim(h.reporting_entity_name) AS payer, min(x.negotiated_rate) AS rate
+    FROM pbp x JOIN header_rows h ON h.source_id = x.source_id
+    WHERE x.source_id IN (SELECT source_id FROM current_documents) AND trim(h.reporting_entity_name) <> ''
+    GROUP BY ALL
+)
+SELECT npi, billing_code, negotiated_type, billing_class, count(*) AS payers,
+       first(payer ORDER BY rate, payer) AS lowest_payer, min(rate) AS lowest_rate,
+       first(payer ORDER BY rate DESC, payer) AS highest_payer, max(rate) AS highest_rate,
+       CASE WHEN min(rate) > 0 THEN max(rate) / min(rate) END AS ratio
+FROM payer_rates
+GROUP BY npi, billing_code, negotiated_type, billing_class
+HAVING count(*) >= 2
+"""
+)
