@@ -19,6 +19,7 @@ from ratelake.functions.json import arr, get, is_obj, text
 from ratelake.operators.headers import header_payers, plan_headers
 from ratelake.operators.joins import per_document
 from ratelake.operators.selection import RateSelection
+from ratelake.session import materialize
 from ratelake.sources.services import service_list
 from ratelake.sources.tables import RateTables
 
@@ -31,15 +32,19 @@ def _load(spark: SparkSession, tables_dir: str) -> tuple[RateTables, RateSelecti
     return t, RateSelection(t.network_lines, t.provider_lines, t.service_codes)
 
 
-def medians(rows: DataFrame, keys: list[F.Column], value: F.Column) -> DataFrame:
+def medians(rows: DataFrame, keys: list[F.Column], value: F.Column, times: F.Column | None = None) -> DataFrame:
     """Rows (group, prices, median): per group of ``keys``, its rows and the exact median of ``value``.
 
+    Each row counts ``times`` times (by default once).
+
     Equal values are counted first. Their counts per value range then show
     which range holds the middle, and only its values are put in order, so a
     group with very many distinct values never gathers in one task. An even
     count takes the mean of the two middle values; nulls count as rows only.
     """
-    counts = rows.groupBy(F.struct(*keys).alias("group"), value.alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    counts = rows.groupBy(F.struct(*keys).alias("group"), value.alias("value")).agg(
+        F.sum(F.lit(1) if times is None else times).alias("n")
+    )
     size = F.floor(F.log2(F.abs("value") + 1) * RANGES_PER_DOUBLING)
     counts = counts.withColumn("range", F.when(F.col("value") < 0, -size).otherwise(size))
     ordered = Window.partitionBy("group").orderBy(F.col("range").asc_nulls_last())
@@ -67,21 +72,41 @@ def medians(rows: DataFrame, keys: list[F.Column], value: F.Column) -> DataFrame
 
 
 def price_stats_by_code(priced: DataFrame) -> DataFrame:
-    """Per code type, code, price type and billing class: counts, range, mean and median."""
-    keys = [
-        F.col("in_billing_code_type").alias("billing_code_type"),
-        F.col("in_billing_code").alias("billing_code"),
-        F.col("in_np_negotiated_type").alias("negotiated_type"),
-        F.col("in_np_billing_class").alias("billing_class"),
-    ]
-    stats = priced.groupBy(F.struct(*keys).alias("group")).agg(
-        F.count(F.lit(1)).alias("prices"),
-        F.count_distinct("source_id").alias("documents"),
-        F.min("in_np_negotiated_rate").alias("min_rate"),
-        F.max("in_np_negotiated_rate").alias("max_rate"),
-        F.avg("in_np_negotiated_rate").alias("mean_rate"),
+    """Per code type, code, price type and billing class: counts, range, mean and median.
+
+    The prices are read once: equal ones of a document are counted and stored,
+    and everything else comes from those counts.
+    """
+    keys = ["billing_code_type", "billing_code", "negotiated_type", "billing_class"]
+    counts = materialize(
+        priced.groupBy(
+            F.col("in_billing_code_type").alias("billing_code_type"),
+            F.col("in_billing_code").alias("billing_code"),
+            F.col("in_np_negotiated_type").alias("negotiated_type"),
+            F.col("in_np_billing_class").alias("billing_class"),
+            F.col("in_np_negotiated_rate").alias("rate"),
+            "source_id",
+        ).agg(F.count(F.lit(1)).alias("n"))
+    )
+    stats = (
+        counts.groupBy(F.struct(*keys).alias("group"), "source_id")
+        .agg(
+            F.sum("n").alias("n"),
+            F.sum(F.when(F.col("rate").isNotNull(), F.col("n"))).alias("known"),
+            F.sum(F.col("rate") * F.col("n")).alias("total"),
+            F.min("rate").alias("low"),
+            F.max("rate").alias("high"),
+        )
+        .groupBy("group")
+        .agg(
+            F.sum("n").alias("prices"),
+            F.count("source_id").alias("documents"),
+            F.min("low").alias("min_rate"),
+            F.max("high").alias("max_rate"),
+            (F.sum("total") / F.sum("known")).alias("mean_rate"),
+        )
     )
-    middle = medians(priced, keys, F.col("in_np_negotiated_rate")).drop("prices")
+    middle = medians(counts, [F.col(k) for k in keys], F.col("rate"), F.col("n")).drop("prices")
     return stats.join(middle, "group").select(
         "group.*", "prices", "documents", "min_rate", "max_rate", "mean_rate", F.col("median").alias("median_rate")
     )
