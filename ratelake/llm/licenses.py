@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
 from math import ceil, log
 
 import numpy as np
@@ -27,6 +28,7 @@ BAND_ROWS = 1
 # The chance that a copy of the least containment shares a band with its notice.
 CERTAINTY = 0.9999
 SHINGLES_AT_ONCE = 500_000
+LAST_BITS = 0xFFFF
 # ASCII letters and digits make words, and so do all characters beyond ASCII; the rest becomes space.
 WORDS_ONLY = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in range(256))
 WORD = re.compile(rb"[^ ]+")
@@ -51,11 +53,17 @@ class Notices:
         self.step = max(1, self.count // 4)
         self.blocks = ceil((self.count + self.step - 1) / self.step)
         window = self.blocks * self.step
-        shared = containment * self.count
+        shared = ceil(round(containment * self.count, 9))
         self.bands = bands_for(min(1.0, shared / (window + self.count - shared)))
         random = np.random.default_rng(self.count)
         self.factors = random.integers(1, 2**63, (self.bands, BAND_ROWS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-        self.keys = np.array([[self._band([(f * s).min() for f in band]) for band in self.factors] for s in shingles])
+        keys = np.array([[self._band([(f * s).min() for f in band]) for band in self.factors] for s in shingles])
+        # Per band: the notices by rising key, and those keys.
+        self.order = np.argsort(keys, axis=0).T
+        self.keys = np.take_along_axis(keys.T, self.order, axis=1)
+        # Which last bits the keys of a band have, so that most windows need no search among them.
+        self.last_bits = np.zeros((self.bands, LAST_BITS + 1), dtype=bool)
+        np.put_along_axis(self.last_bits, (self.keys & np.uint64(LAST_BITS)).astype(np.int64), True, axis=1)
 
     @staticmethod
     def _band(values: list) -> np.ndarray:
@@ -69,15 +77,17 @@ class Notices:
         whole = -(-len(shingles) // self.step) + self.blocks - 1
         padded = np.full(whole * self.step, np.iinfo(np.uint64).max)
         met = set()
-        for band, keys in zip(self.factors, self.keys.T, strict=True):
+        for band, keys, order, last_bits in zip(self.factors, self.keys, self.order, self.last_bits, strict=True):
             values = []
             for factor in band:
                 padded[: len(shingles)] = shingles * factor
-                low = padded.reshape(-1, self.step).min(1)
-                values.append(np.minimum.reduce([low[i : len(low) - self.blocks + 1 + i] for i in range(self.blocks)]))
+                low = reduce(np.minimum, (padded[i :: self.step] for i in range(self.step)))
+                values.append(reduce(np.minimum, (low[i : len(low) - self.blocks + 1 + i] for i in range(self.blocks))))
             windows = self._band(values)
-            for notice, key in enumerate(keys):
-                met.update((notice, int(at)) for at in np.flatnonzero(windows == key))
+            likely = np.flatnonzero(last_bits[windows & np.uint64(LAST_BITS)])
+            first, last = (np.searchsorted(keys, windows[likely], side) for side in ("left", "right"))
+            for found in np.flatnonzero(first < last):
+                met.update((int(notice), int(likely[found])) for notice in order[first[found] : last[found]])
         for notice, at in sorted(met):
             yield notice, at * self.step, min((at + self.blocks) * self.step, len(shingles))
 
