@@ -26,3 +26,11 @@ def test_equal_numbers_are_one_id_whatever_their_form(spark):
     tables = RateTables(**{name: None for name in RateTables.__dataclass_fields__} | {"network_lines": lines(items), "provider_lines": lines(groups)})
     got = {row["source_id"]: tuple(row)[1:] for row in reference_consistency(tables).collect()}
     assert got == {"a": (3, 1, 2, 1, 1), "b": (2, 1, 0, 0, 0), "c": (0, 0, 0, 0, 0), "d": (1, 0, 2, 0, 1)}
+
+
+def test_rates_do_not_carry_the_texts_of_their_neighbours(spark):
+    """Twelve megabytes a line: with the whole text at each of its 6,000 rates, it would take 72 gigabytes."""
+    rates = [f'{{"provider_references": [{i}, {i}.0], "note": "{"x" * 2000}"}}' for i in range(6000)]
+    lines = spark.createDataFrame([("a", "x", i, _item(*rates)) for i in range(2)], "source_id string, shard string, line_no long, line string")
+    tables = RateTables(**{name: None for name in RateTables.__dataclass_fields__} | {"network_lines": lines, "provider_lines": lines.limit(0)})
+    assert [tuple(row) for row in reference_consistency(tables).collect()] == [("a", 12000, 0, 6000, 6000, 0)]
