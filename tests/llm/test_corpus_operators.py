@@ -11,9 +11,10 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from ratelake.llm.language_model import score_texts
+from ratelake.llm.language_model import gram_scores, node_key, score_texts
 from ratelake.llm.license_notices import LICENSE_NOTICES
 from ratelake.llm.licenses import bands_for, find_licenses
 from ratelake.llm.line_dedup import drop_repeated_lines
@@ -284,6 +285,32 @@ def test_language_model_scores(docs, rows):
     assert all(r["score"] < 0 for r in scored)
 
 
+def test_language_model_knows_long_words_in_new_texts(spark):
+    """Long made-up words of the same few syllables: contexts of a few bytes alone can't tell which word it is."""
+    rng = random.Random(3)
+    syllables = "an ber cho del eth fir gon hul ist jor kam lin mor nex ost".split()
+    words = ["".join(rng.choices(syllables, k=6)) for _ in range(300)]
+    docs = spark.createDataFrame([(i, " ".join(rng.choices(words, k=100))) for i in range(300)], "doc_id long, text string")
+    held = [r for r in score_texts(docs).collect() if r["held_out"]]
+    assert held and all(r["score"] > r["base_score"] - 0.8 * r["n_tokens"] for r in held)
+
+
+def test_language_model_scores_do_not_depend_on_table_sizes(docs):
+    whole, joined = ({(r["doc_id"], r["bytes"]): r for r in score_texts(docs, *sizes).withColumn("bytes", F.round(F.col("score") / F.col("bits_per_byte"), 3)).collect()}
+                     for sizes in ((), (3, 20)))
+    assert whole.keys() == joined.keys()
+    for key, row in whole.items():
+        assert (row["n_known"], row["n_tokens"]) == (joined[key]["n_known"], joined[key]["n_tokens"])
+        assert math.isclose(row["score"], joined[key]["score"], rel_tol=1e-4) and math.isclose(row["base_score"], joined[key]["base_score"], rel_tol=1e-9)
+
+
+def test_language_model_keeps_near_certain_branches_finite():
+    """A branch taken a thousand million times must leave its sibling a chance."""
+    keys = node_key(0, np.zeros(1, np.int64), np.ones(1, np.int64))
+    rare = gram_scores(np.array([0, 128]), keys, np.array([np.log(1e9)], np.float32))
+    assert np.isfinite(rare).all() and abs(rare[0] - rare[1] + 9) < 0.01
+
+
 def test_empty_tables(empty, spark):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     for result in (
