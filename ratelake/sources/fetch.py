@@ -8,8 +8,9 @@ resources (a provider group published only as a remote ``location``) and
 returns their text as rows.
 
 Both run as ``mapInPandas`` tasks: the listings are hashed over tasks by
-their key, and each task downloads its share one at a time, streaming large
-bodies to storage in chunks, so memory does not grow with a document. The
+their key, and each task downloads a fixed number of its share at a time,
+since it mostly waits for servers. Large bodies are streamed to storage in
+chunks, so memory does not grow with a document. The
 driver never sees a body. Every listing yields exactly one status row:
 
 * transport errors (refused, reset, timed out, name lookup), ``429`` and
@@ -32,6 +33,7 @@ import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -44,7 +46,10 @@ DEFAULT_MAX_ATTEMPTS = 10
 DEFAULT_TIMEOUT_S = 20 * 60
 DEFAULT_BACKOFF_S = 1.0
 DEFAULT_BACKOFF_MAX_S = 60.0
-COPY_CHUNK = 8 << 20
+COPY_CHUNK = 1 << 20
+# Downloads that one task has open at a time: whole documents, and small bodies.
+DOCUMENTS_AT_ONCE = 16
+BODIES_AT_ONCE = 64
 
 FETCH_SCHEMA = (
     "source_id string, uri string, staged_path string, bytes bigint, http_status int, "
@@ -188,11 +193,10 @@ def fetch_documents(
 
         filesystem, base = fs.FileSystem.from_uri(arrow_uri(root))
         for batch in batches:
-            rows = []
-            for source_id, uri in zip(batch["source_id"], batch["uri"]):
+            def one(source_id: str, uri: str) -> dict:
                 target = f"{base}/{source_id}/{_staged_name(uri)}"
 
-                def attempt(uri=uri, target=target):
+                def attempt():
                     response = _open(open_url, uri, timeout_s)
                     try:
                         filesystem.create_dir(target.rsplit("/", 1)[0], recursive=True)
@@ -220,7 +224,10 @@ def fetch_documents(
                     }
 
                 result = _with_retries(attempt, max_attempts, backoff_s, backoff_max_s)
-                rows.append({"source_id": source_id, "uri": uri, **result})
+                return {"source_id": source_id, "uri": uri, **result}
+
+            with ThreadPoolExecutor(DOCUMENTS_AT_ONCE) as pool:
+                rows = list(pool.map(one, batch["source_id"], batch["uri"]))
             yield _frame(rows, ["source_id", "uri", "staged_path", "bytes", "http_status", "attempts", "content_encoding", "error"])
 
     return wanted.mapInPandas(download, FETCH_SCHEMA)
@@ -247,15 +254,13 @@ def fetch_bodies(
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for uri in batch["uri"]:
+            def one(uri: str) -> dict:
                 scheme = uri.split("://", 1)[0].lower() if "://" in uri else ""
                 if scheme not in allowed:
-                    rows.append({"uri": uri, "body": None, "http_status": None, "attempts": 0,
-                                 "error": f"scheme {scheme or '(none)'} is not fetched"})
-                    continue
+                    return {"uri": uri, "body": None, "http_status": None, "attempts": 0,
+                            "error": f"scheme {scheme or '(none)'} is not fetched"}
 
-                def attempt(uri=uri):
+                def attempt():
                     response = _open(open_url, uri, timeout_s)
                     try:
                         data = response.read()
@@ -271,7 +276,10 @@ def fetch_bodies(
                     return {"body": text, "http_status": 200, "error": None}
 
                 result = _with_retries(attempt, max_attempts, backoff_s, backoff_max_s)
-                rows.append({"uri": uri, "body": result.get("body"), **{k: result.get(k) for k in ("http_status", "attempts", "error")}})
+                return {"uri": uri, "body": result.get("body"), **{k: result.get(k) for k in ("http_status", "attempts", "error")}}
+
+            with ThreadPoolExecutor(BODIES_AT_ONCE) as pool:
+                rows = list(pool.map(one, batch["uri"]))
             yield _frame(rows, ["uri", "body", "http_status", "attempts", "error"])
 
     return distinct.mapInPandas(fetch, BODY_SCHEMA)

@@ -160,3 +160,18 @@ def test_cut_off_and_malformed_addresses_are_reported(spark, scratch_dir):
     rows = {r.source_id: r for r in fetch_documents(listings, _file_uri(scratch_dir), max_attempts=2, backoff_s=0.0, opener=opener).collect()}
     assert rows["a"].error == "cut off after 5 of 100 bytes" and rows["a"].attempts == 2
     assert rows["b"].error.startswith("malformed address") and rows["b"].attempts == 1
+
+
+def test_a_task_waits_for_several_addresses_at_once(spark):
+    """A made-up slow server: forty waits of half a second would take a single connection twenty seconds."""
+
+    def opener(url, timeout):
+        time.sleep(0.5)
+        raise urllib.error.HTTPError(url, 404, "missing", {}, None)
+
+    uris = spark.createDataFrame([(f"https://slow.invalid/{i}",) for i in range(160)], "uri string")
+    fetch_bodies(uris.limit(1), opener=opener).collect()
+    start = time.monotonic()
+    rows = fetch_bodies(uris, opener=opener).collect()
+    assert len(rows) == 160 and {row["http_status"] for row in rows} == {404}
+    assert time.monotonic() - start < 10
