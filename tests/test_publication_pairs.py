@@ -1,6 +1,6 @@
 """Consecutive publications compared on made-up plans."""
 
-from ratelake.plans.publications import PLAN, network_changes
+from ratelake.plans.publications import PLAN, POINT, network_changes, price_changes
 
 
 def test_networks_are_compared_by_pair_number(spark):
@@ -19,3 +19,21 @@ def test_networks_are_compared_by_pair_number(spark):
         ("a", "s1", "s2", 1, "left", 2), ("a", "s1", "s2", 4, "joined", 5), ("a", "s2", "s3", 2, "left", 1), ("a", "s2", "s3", 4, "left", 5),
         ("b", "s1", "s3", 1, "left", 2), ("b", "s1", "s3", 2, "left", 3),
     }
+
+
+def _points(spark):
+    """Made-up publications of one plan, the last two with equal prices."""
+    pubs = spark.createDataFrame([("payer", "a", "EIN", "1", f"s{i}", i) for i in (1, 2, 3)], ", ".join(f"{name} string" for name in (*PLAN, "source_id")) + ", seq int")
+    rows = [("s1", "c", "n", "p", "t1", 1.0), ("s1", "c", "n", "p", "t2", 2.0), *((s, "c", "n", "p", "t2", 3.0) for s in ("s2", "s3"))]
+    return pubs, spark.createDataFrame(rows, "source_id string, " + ", ".join(f"{name} string" for name in POINT) + ", rate double")
+
+
+def _shuffles(result):
+    lines = result._jdf.queryExecution().executedPlan().toString().splitlines()
+    return [line for line in lines if "Exchange hashpartitioning" in line and "billing_code" in line]
+
+
+def test_prices_are_compared_by_pair_number(spark):
+    changes = price_changes(*_points(spark))
+    assert _shuffles(changes) and all("plan_name" not in line for line in _shuffles(changes))
+    assert {(r["provider_tin_value"], r["change"], r["old_rate"], r["new_rate"]) for r in changes.collect()} == {("t1", "removed", 1.0, None), ("t2", "changed", 2.0, 3.0)}
