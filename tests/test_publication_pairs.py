@@ -1,6 +1,6 @@
 """Consecutive publications compared on made-up plans."""
 
-from ratelake.plans.publications import PLAN, POINT, network_changes, price_changes
+from ratelake.plans.publications import PLAN, POINT, network_changes, price_changes, unchanged_publications
 
 
 def test_networks_are_compared_by_pair_number(spark):
@@ -37,3 +37,9 @@ def test_prices_are_compared_by_pair_number(spark):
     changes = price_changes(*_points(spark))
     assert _shuffles(changes) and all("plan_name" not in line for line in _shuffles(changes))
     assert {(r["provider_tin_value"], r["change"], r["old_rate"], r["new_rate"]) for r in changes.collect()} == {("t1", "removed", 1.0, None), ("t2", "changed", 2.0, 3.0)}
+
+
+def test_unchanged_publications_are_found_by_pair_number(spark):
+    result = unchanged_publications(*_points(spark))
+    assert _shuffles(result) and all("plan_name" not in line for line in _shuffles(result))
+    assert {(r["source_id"], r["unchanged"]) for r in result.collect()} == {("s2", False), ("s3", True)}
