@@ -41,5 +41,5 @@ def test_prices_are_compared_by_pair_number(spark):
 
 def test_unchanged_publications_are_found_by_pair_number(spark):
     result = unchanged_publications(*_points(spark))
-    assert _shuffles(result) and all("plan_name" not in line for line in _shuffles(result))
+    assert not _shuffles(result)  # Prices are reduced where they are.
     assert {(r["source_id"], r["unchanged"]) for r in result.collect()} == {("s2", False), ("s3", True)}
