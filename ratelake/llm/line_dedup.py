@@ -87,7 +87,7 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
         .where("count > 1").orderBy(F.desc("count"), "run").limit(FREQUENT).select("run")
     ))
     at = F.struct("doc", "row", "place")
-    first = F.broadcast(materialize(windows.join(frequent, "run").groupBy("run").agg(F.min(at).alias("first"))))
+    first = F.broadcast(materialize(windows.join(frequent, "run", "left_semi").groupBy("run").agg(F.min(at).alias("first"))))
     # Frequent windows know by their first occurrence whether they go, so they need not meet; all others do.
     known = windows.join(first, "run", "left").select("*", (at > F.col("first")).alias("late")).drop("first")
     # The number comes first, as it sorts rows fastest.
