@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ratelake.llm.components import connected_components
 from ratelake.llm.words import shingle_hashes, utf8
-from ratelake.session import materialize
+from ratelake.session import bound_text_batches, materialize
 
 BITS = 64
 # Most fingerprints in one tree: half a megabyte with its links.
@@ -164,7 +164,7 @@ def _grouped(docs: DataFrame, shingle_words: int, radius: int) -> tuple[DataFram
             yield pd.DataFrame({"doc_id": batch["doc_id"], "fp": pd.Series(prints, dtype="int64")})
 
     rows = materialize(
-        docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(fingerprints, "doc_id long, fp long")
+        bound_text_batches(docs).select(F.col("doc_id").cast("long"), "text").mapInPandas(fingerprints, "doc_id long, fp long")
     )
     prints = materialize(rows.groupBy("fp").agg(F.min("doc_id").alias("first_id")))
     roots = connected_components(similar_fingerprints(prints.select("fp"), radius))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ratelake.llm.tokens import encode, encoding, id_type
 from ratelake.operators.joins import per_document
-from ratelake.session import materialize
+from ratelake.session import bound_text_batches, materialize
 
 END_ID = 1
 # Ids that leave a task together.
@@ -212,7 +212,7 @@ def pack(
     a doc_id and repeated rows are packed like others; other columns are not
     read. ``ranks_file`` must exist at the same path on every executor.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), F.coalesce("text", F.lit("")).alias("text"))
+    texts = bound_text_batches(docs).select(F.col("doc_id").cast("long"), F.col("source").cast("string"), F.coalesce("text", F.lit("")).alias("text"))
 
     def tokenize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         vocabulary = encoding(ranks_file)

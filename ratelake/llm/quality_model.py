@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelake.llm.words import utf8
-from ratelake.session import materialize
+from ratelake.session import bound_text_batches, materialize
 
 STATISTICS = (
     "words", "word_bytes", "distinct_words", "commonest_word", "stutter", "line_words", "repeated_lines",
@@ -102,7 +102,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         for batch in batches:
             yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "stats": [statistics(x) for x in batch["text"]]})
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(measure, "doc_id long, stats array<double>")
+    return bound_text_batches(docs).select(F.col("doc_id").cast("long"), "text").mapInPandas(measure, "doc_id long, stats array<double>")
 
 
 def fold(doc_id: str = "doc_id", folds: int = 4) -> Column:
