@@ -78,16 +78,26 @@ def _line_hashes(docs: DataFrame) -> DataFrame:
     return hashes.select("doc", "copy", "row", F.expr(f"transform(array(lines), lines -> {runs})[0]").alias("runs"))
 
 
+def _early_places(texts: DataFrame, windows: DataFrame) -> DataFrame:
+    """Rows (run, at): places of the windows that are frequent in a sample, among them the first of each.
+
+    A window first occurs where the sample first has it or before, so later places are passed over, however many there are.
+    """
+    at = F.struct("doc", "row", "place")
+    sampled = texts.sample(SAMPLE, 1).select("doc", "row", F.posexplode("runs").alias("place", "run"))
+    frequent = materialize(
+        sampled.groupBy("run").agg(F.count("*").alias("count"), F.min(at).alias("seen")).where("count > 1")
+        .orderBy(F.desc("count"), "run").limit(FREQUENT).select("run", "seen")
+    )
+    return windows.join(F.broadcast(frequent), "run").where(at <= F.col("seen")).select("run", at.alias("at"))
+
+
 def repeated_stretches(docs: DataFrame) -> DataFrame:
     """Rows (doc, copy, gone): the stretches of lines to remove from each text that has any."""
     texts = materialize(_line_hashes(docs))
     windows = texts.select("doc", "row", F.posexplode("runs").alias("place", "run"))
-    frequent = F.broadcast(materialize(
-        texts.sample(SAMPLE, 1).select(F.explode("runs").alias("run")).groupBy("run").count()
-        .where("count > 1").orderBy(F.desc("count"), "run").limit(FREQUENT).select("run")
-    ))
+    first = F.broadcast(materialize(_early_places(texts, windows).groupBy("run").agg(F.min("at").alias("first"))))
     at = F.struct("doc", "row", "place")
-    first = F.broadcast(materialize(windows.join(frequent, "run", "left_semi").groupBy("run").agg(F.min(at).alias("first"))))
     # Frequent windows know by their first occurrence whether they go, so they need not meet; all others do.
     known = windows.join(first, "run", "left").select("*", (at > F.col("first")).alias("late")).drop("first")
     # The number comes first, as it sorts rows fastest.

@@ -4,6 +4,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from ratelake.llm import line_dedup
 from ratelake.llm.line_dedup import drop_repeated_lines
@@ -86,3 +87,13 @@ def test_large_results_are_joined_by_shuffle(spark, rows, monkeypatch):
     small = {tuple(row) for row in drop_repeated_lines(docs).collect()}
     monkeypatch.setattr(line_dedup, "BROADCAST_BYTES", 0)
     assert {tuple(row) for row in drop_repeated_lines(docs).collect()} == small
+
+
+def test_many_copies_are_not_all_searched_for_the_first(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "SAMPLE", 0.1)
+    rows = [(i, "The first line of a passage. The second line of it. The third line ends here. ") for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    texts = line_dedup.materialize(line_dedup._line_hashes(docs))
+    windows = texts.select("doc", "row", F.posexplode("runs").alias("place", "run"))
+    found = line_dedup._early_places(texts, windows).groupBy("run").agg(F.min("at.doc").alias("first"), F.count("*").alias("n")).collect()
+    assert found and all(row["first"] == 0 and row["n"] < 500 for row in found)
