@@ -25,10 +25,14 @@ SPAN = 10
 # White space is listed, as Java tests plain lists of characters much faster than classes within classes.
 SPACE = r" \\t\\x0B\\f\\r"
 WORD, BLANK = rf"[^.!?\\n{SPACE}]", f"[{SPACE}]"
-SENTENCE_END = rf"{WORD}*+{BLANK}*+(?:[.!?\\n][.!?\\n{SPACE}]*+|\\z)"
+# Texts are long and read twice, so a word's characters are looked at once or twice only. A word inside a line has not four or
+# seven letters, and another word follows it. Classes repeat greedily, which Java reads faster than possessively; nothing that
+# may follow them begins with a character of theirs, so both match the same.
+INNER_WORD = rf"{WORD}{WORD}?+{WORD}?+(?:{WORD}{WORD}{WORD}?+(?:{WORD}{WORD}+)?+)?+{BLANK}+(?={WORD})"
+SENTENCE_END = rf"{WORD}*{BLANK}*(?:[.!?\\n][.!?\\n{SPACE}]*|\\z)"
 LINES = (
-    f"regexp_extract_all(text, '(?!\\\\z){BLANK}*+(?:(?:{WORD}++{BLANK}++){{0,{SPAN - 1}}}?"
-    f"(?:{WORD}{{4}}(?:{WORD}{{3}})?+{BLANK}++|{SENTENCE_END})|{WORD}++{BLANK}++)', 0)"
+    rf"regexp_extract_all(text, '(?!\\z){BLANK}*+(?:(?:{INNER_WORD}){{0,{SPAN - 1}}}+"
+    rf"(?:{WORD}{WORD}{WORD}{WORD}(?:{WORD}{WORD}{WORD})?+{BLANK}+|{SENTENCE_END})|{WORD}+{BLANK}+)', 0)"
 )
 # Stretches shorter than this, such as initials, may repeat by chance and stay.
 LEAST_CHARS = 50
@@ -52,9 +56,10 @@ zip_with(
 
 def _text_left(least_chars: int, least_words: int) -> str:
     """The text between the stretches that go: from the end of one to the start of the next."""
+    # Reading stops at the last end or word that is asked for; stretches can be long.
     long_enough = rf"""
     x -> exists(array(array_join(slice(_text_lines, x.start + 1, x.stop - x.start), '')), t -> length(t) >= {least_chars}
-      and (regexp_count(t, '[.!?\\n][.!?\\s]*+') >= {WINDOW} or regexp_count(t, '\\S++') >= {least_words}))
+      and (t rlike '^(?:[^.!?\\n]*+[.!?\\n][.!?\\s]*+){{{WINDOW}}}+' or t rlike '^(?:\\s*+\\S++){{{least_words}}}+'))
     """
     return f"""
     transform(array(filter(_text_gone, {long_enough})), gone ->

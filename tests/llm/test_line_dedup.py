@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -97,3 +98,18 @@ def test_many_copies_are_not_all_searched_for_the_first(spark, monkeypatch):
     windows = texts.select("doc", "row", F.posexplode("runs").alias("place", "run"))
     found = line_dedup._early_places(texts, windows).groupBy("run").agg(F.min("at.doc").alias("first"), F.count("*").alias("n")).collect()
     assert found and all(row["first"] == 0 and row["n"] < 500 for row in found)
+
+
+def test_cutting_lines_reads_words_about_once(spark):
+    rng = random.Random(3)
+    text = " ".join("x" * rng.randint(1, 9) + rng.choice([""] * 5 + ["."]) for _ in range(200_000))
+    regex = spark._jvm.java.util.regex.Pattern
+    patterns = {"lines": line_dedup.LINES.split("'")[1], "words": f"{line_dedup.WORD}*{line_dedup.BLANK}*[.]*"}
+    least = dict.fromkeys(patterns, float("inf"))
+    for _ in range(15):
+        for name, pattern in patterns.items():
+            matcher = regex.compile(pattern.replace("\\\\", "\\")).matcher(text)
+            start = time.perf_counter()
+            assert matcher.replaceAll("") == ""
+            least[name] = min(least[name], time.perf_counter() - start)
+    assert least["lines"] < 2.6 * least["words"]
